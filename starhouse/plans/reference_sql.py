@@ -7,7 +7,7 @@ definitions it needs as common table expressions.
 
 from __future__ import annotations
 
-from starhouse.plans import gold, silver
+from starhouse.plans import checks, gold, silver
 
 # Datasets that later SQL may read, in dependency order.
 VIEWS: dict[str, str] = {
@@ -24,12 +24,11 @@ VIEWS: dict[str, str] = {
     "sales_summary": gold.SALES_SUMMARY_SQL,
 }
 
-QUERIES: dict[str, str] = {}
-
+# Checks are views too: the quality report counts their rows.
+VIEWS.update(checks.REFERENCE_SQL)
+VIEWS["quality_report"] = checks.QUALITY_REPORT_SQL
 
-def register(name: str, sql: str, view: bool = False) -> None:
-    """Add a query; with ``view`` set later SQL may read it by name."""
-    (VIEWS if view else QUERIES)[name] = sql
+QUERIES: dict[str, str] = {}
 
 
 def statement(name: str) -> str:

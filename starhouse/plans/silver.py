@@ -93,19 +93,25 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | Column | N
     )
 
 
+def cleansed_sales() -> dict[str, Column]:
+    """Silver sales columns by name: dates parsed and amount and price repaired,
+    all computed from the raw row."""
+    return {
+        "sls_ord_num": F.col("sls_ord_num"),
+        "sls_prd_key": F.col("sls_prd_key"),
+        "sls_cust_id": F.col("sls_cust_id"),
+        "sls_order_dt": int_to_date("sls_order_dt"),
+        "sls_ship_dt": int_to_date("sls_ship_dt"),
+        "sls_due_dt": int_to_date("sls_due_dt"),
+        "sls_sales": repaired_amount("sls_sales", "sls_quantity", "sls_price"),
+        "sls_quantity": F.col("sls_quantity"),
+        "sls_price": repaired_price("sls_sales", "sls_quantity", "sls_price"),
+    }
+
+
 def cleansed_sales_columns() -> list[Column]:
-    """Dates parsed and amount and price repaired, all from the raw row (one select)."""
-    return [
-        F.col("sls_ord_num"),
-        F.col("sls_prd_key"),
-        F.col("sls_cust_id"),
-        int_to_date("sls_order_dt").alias("sls_order_dt"),
-        int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        int_to_date("sls_due_dt").alias("sls_due_dt"),
-        repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        F.col("sls_quantity"),
-        repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-    ]
+    """The silver sales columns for one ``select`` over the raw table."""
+    return [c.alias(name) for name, c in cleansed_sales().items()]
 
 
 def silver_sales(crm_sales_details: DataFrame, loaded_at: dt.datetime | Column | None = None, stamp: bool = True) -> DataFrame:
