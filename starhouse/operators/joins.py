@@ -67,9 +67,13 @@ def left_lookup(
     dim_key: Column,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = DEFAULT_HOT_SHARE,
+    extra: Column | None = None,
 ) -> DataFrame:
     """Left-join ``dim`` onto ``fact`` on ``fact_key == dim_key``.
 
+    ``extra`` is an optional further join condition over fact and dimension
+    columns (for example a date range).
+
     Every fact row is kept; a key with several dimension rows multiplies its
     fact rows.  ``dim`` should carry only the columns the caller needs; its
     columns must not clash with the fact's.
@@ -84,6 +88,8 @@ def left_lookup(
     f = fact.withColumn(fk, fact_key)
     d = dim.withColumn(dk, dim_key).where(F.col(dk).isNotNull())
     cond = F.col(fk) == F.col(dk)
+    if extra is not None:
+        cond = cond & extra
     if fits_broadcast(d, max_broadcast_bytes):
         return f.join(F.broadcast(d), cond, "left").drop(fk, dk)
     hot = hot_keys(f, F.col(fk), hot_share)
@@ -94,12 +100,13 @@ def left_lookup(
     if fits_broadcast(d_hot, max_broadcast_bytes):
         hot_part = f.where(is_hot).join(F.broadcast(d_hot), cond, "left")
     else:
-        hot_part = salted_left_join(f.where(is_hot), d_hot, fk, dk)
+        hot_part = salted_left_join(f.where(is_hot), d_hot, fk, dk, extra)
     cold_part = f.where(~is_hot | F.col(fk).isNull()).join(d.where(~F.col(dk).isin(hot)), cond, "left")
     return cold_part.unionByName(hot_part).drop(fk, dk)
 
 
-def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, salts: int = 64) -> DataFrame:
+def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, extra: Column | None = None,
+                     salts: int = 64) -> DataFrame:
     """Left join that spreads each key over ``salts`` shuffle partitions.
 
     Fact rows get a salt from a hash of their own values (stable across task
@@ -109,6 +116,8 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: st
     f = fact.withColumn(salt, F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
     d = dim.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     cond = (F.col(fact_key) == F.col(dim_key)) & (f[salt] == d[salt])
+    if extra is not None:
+        cond = cond & extra
     return f.join(d, cond, "left").drop(f[salt]).drop(d[salt])
 
 

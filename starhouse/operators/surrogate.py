@@ -37,18 +37,9 @@ _OFFSET = "__offset"
 CHUNK_ROWS = 100_000
 
 
-def assign_row_keys(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    name: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` numbering the rows 1..N in ``order_by`` order without gaps.
-
-    ``order_by`` holds sort-order columns (e.g. ``F.col("x").asc_nulls_first()``).
-    Rows tied on it are ordered by all their columns, ascending with nulls
-    first, so the numbering is the same on every run.
-    """
+def _numbered_copies(df: DataFrame, order_by: Sequence[Column], name: str, partitions: int | None) -> DataFrame:
+    """Every row of ``df`` (copies expanded again) with its 1-based position
+    ``name`` in the total order, plus the bookkeeping columns of its copy group."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = df.columns
@@ -72,20 +63,49 @@ def assign_row_keys(
     offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, {_OFFSET} long")
 
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(_COPIES) - 1) / CHUNK_ROWS).cast("long"))
+    in_chunk = F.least(F.lit(CHUNK_ROWS).cast("long"), F.col(_COPIES) - F.col(_CHUNK) * CHUNK_ROWS)
     expanded = (
         fixed.select(*cols, _COPIES, F.explode(chunks).alias(_CHUNK))
+        .select(*cols, _COPIES, _CHUNK, F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)).alias(_SEQ))
+        .select(*cols, _COPIES, _CHUNK, _SEQ, F.monotonically_increasing_id().alias(_POS))
         .select(
-            *cols,
-            F.explode(
-                F.sequence(F.lit(1).cast("long"), F.least(F.lit(CHUNK_ROWS).cast("long"), F.col(_COPIES) - F.col(_CHUNK) * CHUNK_ROWS))
-            ).alias(_SEQ),
-        )
-        .select(*cols, F.monotonically_increasing_id().alias(_POS))
-        .select(
-            *cols,
+            *cols, _COPIES, _CHUNK, _SEQ,
             F.shiftright(F.col(_POS), 33).cast("int").alias(_PID),
             (F.col(_POS) - F.shiftleft(F.shiftright(F.col(_POS), 33), 33)).alias(_POS),
         )
     )
     numbered = expanded.join(F.broadcast(offset_df), _PID, "inner")
-    return numbered.select((F.col(_OFFSET) + F.col(_POS) + 1).alias(name), *cols)
+    return numbered.withColumn(name, F.col(_OFFSET) + F.col(_POS) + 1)
+
+
+def assign_row_keys(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` numbering the rows 1..N in ``order_by`` order without gaps.
+
+    ``order_by`` holds sort-order columns (e.g. ``F.col("x").asc_nulls_first()``).
+    Rows tied on it are ordered by all their columns, ascending with nulls
+    first, so the numbering is the same on every run.
+    """
+    return _numbered_copies(df, order_by, name, partitions).select(name, *df.columns)
+
+
+def first_positions(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    name: str,
+    copies: str = "copies",
+    partitions: int | None = None,
+) -> DataFrame:
+    """One row per distinct row of ``df`` with the position of its first copy in
+    ``order_by`` order (1-based) and its number of copies.
+
+    For a one-column ``df`` sorted best-first, the position is the competition
+    rank: 1 plus the number of rows strictly ahead.
+    """
+    numbered = _numbered_copies(df, order_by, name, partitions)
+    first = numbered.where((F.col(_CHUNK) == 0) & (F.col(_SEQ) == 1))
+    return first.select(*df.columns, name, F.col(_COPIES).alias(copies))

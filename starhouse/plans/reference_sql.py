@@ -7,7 +7,7 @@ definitions it needs as common table expressions.
 
 from __future__ import annotations
 
-from starhouse.plans import checks, gold, silver
+from starhouse.plans import checks, gold, reports, silver
 
 # Datasets that later SQL may read, in dependency order.
 VIEWS: dict[str, str] = {
@@ -28,7 +28,9 @@ VIEWS: dict[str, str] = {
 VIEWS.update(checks.REFERENCE_SQL)
 VIEWS["quality_report"] = checks.QUALITY_REPORT_SQL
 
-QUERIES: dict[str, str] = {}
+VIEWS.update(reports.REFERENCE_VIEWS)
+
+QUERIES: dict[str, str] = dict(reports.REFERENCE_SQL)
 
 
 def statement(name: str) -> str:
