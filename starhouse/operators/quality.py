@@ -50,7 +50,7 @@ def null_or_negative(df: DataFrame, table: str, columns: Sequence[str], row_ref:
     """(table_name, column_name, row_ref, value) for each null or negative measure."""
     stacked = stack_columns(df, columns, keep=[F.lit(table).alias("table_name"), row_ref.cast("string").alias("row_ref")],
                             value_type="long")
-    return stacked.where(F.col("value").isNull() | (F.col("value") < 0))
+    return stacked.where(F.col("value").isNull() | (F.col("value") < 0)).select("table_name", "column_name", "row_ref", "value")
 
 
 def value_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:

@@ -256,6 +256,32 @@ def category_share_by_country(flat: DataFrame) -> DataFrame:
     return per.select("country", "category", "sales_amount", _share(F.col("sales_amount"), country_total).alias("share"))
 
 
+def basket_pairs(silver_sales: DataFrame, min_orders: int = 20) -> DataFrame:
+    """Pairs of products bought together in at least ``min_orders`` orders.
+
+    Order lines are reduced to distinct (order, product) first (combined
+    map-side).  A pair can only reach ``min_orders`` if both products do, so
+    products below the threshold are dropped before pairs are formed.  Pairs
+    come from an equi-join on the order number; adaptive execution splits the
+    join partition of an unusually large order across tasks.
+    """
+    items = (
+        silver_sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+        .select(F.col("sls_ord_num").alias("o"), F.upper(F.rtrim(F.col("sls_prd_key"))).alias("p"))
+        .distinct()
+    )
+    orders = items.select(F.count_distinct("o")).scalar()
+    frequent = items.groupBy("p").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders).select("p")
+    kept = items.join(frequent, "p", "left_semi")
+    a = kept.select(F.col("o"), F.col("p").alias("product_a"))
+    b = kept.select(F.col("o").alias("o2"), F.col("p").alias("product_b"))
+    pairs = a.join(b, (F.col("o") == F.col("o2")) & (F.col("product_a") < F.col("product_b")))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.where(F.col("orders") >= min_orders).select(
+        "product_a", "product_b", "orders", (F.col("orders") / orders).alias("support")
+    )
+
+
 # ----- orders and time series ---------------------------------------------
 
 def order_totals(silver_sales: DataFrame) -> DataFrame:
@@ -413,6 +439,10 @@ def build_category_share_by_country(spark: SparkSession, source_dir: str) -> Dat
     return category_share_by_country(_gold(spark, source_dir).sales_with(["category"], ["country"]))
 
 
+def build_basket_pairs(spark: SparkSession, source_dir: str, min_orders: int = 20) -> DataFrame:
+    return basket_pairs(silver_from(spark, source_dir).sales, min_orders)
+
+
 def build_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_totals(silver_from(spark, source_dir).sales)
 
@@ -610,6 +640,15 @@ SELECT order_date, amount, mean, sd, (amount - mean) / sd AS z FROM w
 WHERE n = 28 AND sd > 0 AND abs(amount - mean) > 3 * sd
 """
 
+BASKET_PAIRS_SQL = """
+WITH oi AS (SELECT DISTINCT sls_ord_num AS o, upper(rtrim(sls_prd_key)) AS p FROM silver_sales
+            WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders,
+       count(*) / (SELECT count(DISTINCT o) FROM oi) AS support
+FROM oi a JOIN oi b ON a.o = b.o AND a.p < b.p
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
+
 # Datasets other reference SQL reads by name.
 REFERENCE_VIEWS = {
     "customer_sales_totals": CUSTOMER_SALES_TOTALS_SQL,
@@ -634,4 +673,5 @@ REFERENCE_SQL = {
     "shipping_delay_stats": SHIPPING_DELAY_STATS_SQL,
     "sales_by_age_band": SALES_BY_AGE_BAND_SQL,
     "sales_anomaly_days": SALES_ANOMALY_DAYS_SQL,
+    "basket_pairs": BASKET_PAIRS_SQL,
 }
