@@ -14,10 +14,17 @@ def int_to_date(c: ColumnOrName) -> Column:
     """Read a ``yyyymmdd`` integer as a date.
 
     Null, zero, values outside 10000000-99999999 and impossible calendar dates
-    all give null instead of failing the load.
+    all give null instead of failing the load.  The date is assembled from
+    integer arithmetic (no text formatting or parsing per row); ``make_date``
+    is only reached once month and day are known to be valid.
     """
     c = as_col(c)
-    return F.when(c.between(10_000_000, 99_999_999), F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    year = (c / 10_000).cast("int")
+    month = ((c / 100).cast("long") % 100).cast("int")
+    day = (c % 100).cast("int")
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid_month = c.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1)
+    return F.when(valid_month, F.when(day <= days_in_month, F.make_date(year, month, day)))
 
 
 def is_bad_int_date(c: ColumnOrName) -> Column:

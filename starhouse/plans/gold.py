@@ -112,8 +112,8 @@ def sales_with_dimensions(
     order date.  Requested dimension attributes are carried along, so the
     flat table needs no second pass over the fact.
     """
-    p_keep = ["product_key", *[c for c in product_cols if c != "product_key"]]
-    c_keep = ["customer_key", *[c for c in customer_cols if c != "customer_key"]]
+    p_keep = [c for c in ["product_key", *product_cols] if c in products.columns]
+    c_keep = [c for c in ["customer_key", *customer_cols] if c in customers.columns]
     p = products.select(*[F.col(c).alias("p__" + c) for c in dict.fromkeys(p_keep + ["product_number"])])
     c = customers.select(*[F.col(c).alias("c__" + c) for c in dict.fromkeys(c_keep + ["customer_id"])])
     s = sales.select(
@@ -194,9 +194,28 @@ class Gold:
     def flat_sales(self) -> DataFrame:
         return flat_sales(self.silver_sales(), self.dim_products, self.dim_customers)
 
-    def sales_with(self, product_cols: Sequence[str] = (), customer_cols: Sequence[str] = ()) -> DataFrame:
-        """Fact rows (all fact columns) plus the named dimension attributes."""
-        return sales_with_dimensions(self.silver_sales(), self.dim_products, self.dim_customers, product_cols, customer_cols)
+    @property
+    def customer_rows(self) -> DataFrame:
+        """Customer dimension rows before numbering (same rows, no key)."""
+        s = self.silver
+        return customer_dimension_rows(s.customers, s.demographics, s.locations)
+
+    @property
+    def product_rows(self) -> DataFrame:
+        """Product dimension rows before numbering (same rows, no key)."""
+        s = self.silver
+        return product_dimension_rows(s.products, s.categories)
+
+    def sales_with(self, product_cols: Sequence[str] = (), customer_cols: Sequence[str] = (), keys: bool = False) -> DataFrame:
+        """Fact rows plus the named dimension attributes.
+
+        Without ``keys`` the dimension rows are joined unnumbered: every fact
+        row and its attributes are the same, but the surrogate keys (and the
+        distributed numbering that produces them) are skipped.
+        """
+        if keys:
+            return sales_with_dimensions(self.silver_sales(), self.dim_products, self.dim_customers, product_cols, customer_cols)
+        return sales_with_dimensions(self.silver_sales(), self.product_rows, self.customer_rows, product_cols, customer_cols)
 
 
 def gold_from(spark: SparkSession, source_dir: str, as_of=None) -> Gold:

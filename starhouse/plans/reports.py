@@ -109,7 +109,9 @@ def customer_rfm_scores(totals: DataFrame, as_of=None) -> DataFrame:
         F.datediff(as_of_date(as_of), F.col("last_order_date")).alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.coalesce(F.col("sales_amount"), F.lit(0).cast("long")).alias("monetary"),
-    )
+    ).checkpoint(eager=True)
+    # The base is read by three rankings and three lookups; the checkpoint in
+    # the shared folder computes it once and cuts the lineage back to the fact.
     n = base.select(F.count(F.lit(1))).scalar()
     scored = _competition_score(base, "recency_days", False, n, "r_score")
     scored = _competition_score(scored, "frequency", True, n, "f_score")
@@ -420,7 +422,7 @@ def build_margin_by_category_month(spark: SparkSession, source_dir: str) -> Data
 
 
 def build_top_products_by_category(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return top_products_by_category(_gold(spark, source_dir).sales_with(["category"]), k)
+    return top_products_by_category(_gold(spark, source_dir).sales_with(["category"], keys=True), k)
 
 
 def build_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -452,7 +454,7 @@ def build_sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def build_monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_sales_trend(_gold(spark, source_dir).fact_sales)
+    return monthly_sales_trend(_gold(spark, source_dir).sales_with())
 
 
 def build_shipping_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,3 +43,17 @@ def test_gold_on_odd_rows(spark, odd_dir):
     assert_matches_reference(gold.build_dim_customers(spark, odd_dir), odd_dir, "dim_customers")
     assert_matches_reference(gold.build_dim_products(spark, odd_dir), odd_dir, "dim_products")
     assert_matches_reference(gold.build_fact_sales(spark, odd_dir), odd_dir, "fact_sales")
+
+
+def test_int_dates_extremes(spark):
+    from starhouse.functions.dates import int_to_date
+
+    # Made-up integer dates: zero, negative, seven and nine digits, month 13, 30 February, leap day, long limits.
+    vals = [None, 0, -20200101, 1234567, 123456789, 20191301, 20200230, 20200229, 20190229, 99991231,
+            10000101, 9223372036854775807, -9223372036854775808]
+    df = spark.createDataFrame([(v,) for v in vals], "v long")
+    got = {r["v"]: r["d"] for r in df.select("v", int_to_date("v").alias("d")).collect()}
+    import datetime as dt
+    assert got[20200229] == dt.date(2020, 2, 29) and got[99991231] == dt.date(9999, 12, 31)
+    assert got[10000101] == dt.date(1000, 1, 1)
+    assert all(got[v] is None for v in vals if v not in (20200229, 99991231, 10000101))
