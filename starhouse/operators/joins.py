@@ -68,11 +68,13 @@ def left_lookup(
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = DEFAULT_HOT_SHARE,
     extra: Column | None = None,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``dim`` onto ``fact`` on ``fact_key == dim_key``.
 
     ``extra`` is an optional further join condition over fact and dimension
-    columns (for example a date range).
+    columns (for example a date range).  ``dim_rows``, when the caller already
+    counted the dimension, replaces the counting job of the size check.
 
     Every fact row is kept; a key with several dimension rows multiplies its
     fact rows.  ``dim`` should carry only the columns the caller needs; its
@@ -90,7 +92,11 @@ def left_lookup(
     cond = F.col(fk) == F.col(dk)
     if extra is not None:
         cond = cond & extra
-    if fits_broadcast(d, max_broadcast_bytes):
+    if dim_rows is not None:
+        small = max_broadcast_bytes > 0 and dim_rows * estimated_row_bytes(d.schema) <= max_broadcast_bytes
+    else:
+        small = fits_broadcast(d, max_broadcast_bytes)
+    if small:
         return f.join(F.broadcast(d), cond, "left").drop(fk, dk)
     hot = hot_keys(f, F.col(fk), hot_share)
     if not hot:

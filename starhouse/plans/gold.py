@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.cleanse import first_known, fold_key
@@ -61,7 +61,10 @@ def customer_dimension_rows(customers: DataFrame, demographics: DataFrame, locat
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension numbered by customer id, then birth date, gender, country."""
-    rows = customer_dimension_rows(customers, demographics, locations)
+    return number_customers(customer_dimension_rows(customers, demographics, locations))
+
+
+def number_customers(rows: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in ("customer_id", "birthdate", "gender", "country")]
     return assign_row_keys(rows, order, "customer_key").select(*DIM_CUSTOMER_COLUMNS)
 
@@ -88,7 +91,10 @@ def product_dimension_rows(products: DataFrame, categories: DataFrame) -> DataFr
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension numbered by start date, product number (case-blind),
     product id and subcategory."""
-    rows = product_dimension_rows(products, categories)
+    return number_products(product_dimension_rows(products, categories))
+
+
+def number_products(rows: DataFrame) -> DataFrame:
     order = [
         F.col("start_date").asc_nulls_first(),
         F.upper(F.col("product_number")).asc_nulls_first(),
@@ -104,6 +110,8 @@ def sales_with_dimensions(
     customers: DataFrame,
     product_cols: Sequence[str] = ("product_number",),
     customer_cols: Sequence[str] = (),
+    product_rows: int | None = None,
+    customer_rows: int | None = None,
 ) -> DataFrame:
     """Silver sales looked up against both dimensions, keeping unmatched lines.
 
@@ -127,8 +135,8 @@ def sales_with_dimensions(
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
-    with_p = left_lookup(s, p, fold_key("sls_prd_key"), fold_key("p__product_number"))
-    with_c = left_lookup(with_p, c, F.col("sls_cust_id"), F.col("c__customer_id"))
+    with_p = left_lookup(s, p, fold_key("sls_prd_key"), fold_key("p__product_number"), dim_rows=product_rows)
+    with_c = left_lookup(with_p, c, F.col("sls_cust_id"), F.col("c__customer_id"), dim_rows=customer_rows)
     out = with_c
     for name in dict.fromkeys(p_keep + ["product_number"]):
         out = out.withColumnRenamed("p__" + name, name)
@@ -168,43 +176,65 @@ class Gold:
     def __init__(self, silver: Silver):
         self.silver = silver
         self._dims: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
+
+    def _stored(self, key: str, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` once, counting its rows in the same job."""
+        obs = Observation()
+        stored = df.observe(obs, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+        self._rows[key] = int(obs.get["n"])
+        return stored
 
     @property
     def dim_customers(self) -> DataFrame:
         if "c" not in self._dims:
-            s = self.silver
-            self._dims["c"] = dim_customers(s.customers, s.demographics, s.locations)
+            self._dims["c"] = number_customers(self.customer_rows)
         return self._dims["c"]
 
     @property
     def dim_products(self) -> DataFrame:
         if "p" not in self._dims:
-            s = self.silver
-            self._dims["p"] = dim_products(s.products, s.categories)
+            self._dims["p"] = number_products(self.product_rows)
         return self._dims["p"]
 
     def silver_sales(self) -> DataFrame:
         return self.silver.sales.drop("dwh_create_date")
 
+    def _counts(self) -> dict:
+        """Row counts of both dimensions (numbering keeps every row)."""
+        return {"product_rows": self._rows.get("products"), "customer_rows": self._rows.get("customers")}
+
     @property
     def fact_sales(self) -> DataFrame:
-        return fact_sales(self.silver_sales(), self.dim_products, self.dim_customers)
+        p, c = self.dim_products, self.dim_customers
+        return sales_with_dimensions(self.silver_sales(), p, c, **self._counts()).select(*FACT_COLUMNS)
 
     @property
     def flat_sales(self) -> DataFrame:
-        return flat_sales(self.silver_sales(), self.dim_products, self.dim_customers)
+        p, c = self.dim_products, self.dim_customers
+        wide = sales_with_dimensions(self.silver_sales(), p, c, FLAT_PRODUCT_COLUMNS, FLAT_CUSTOMER_COLUMNS, **self._counts())
+        return wide.select(*FLAT_COLUMNS)
 
     @property
     def customer_rows(self) -> DataFrame:
-        """Customer dimension rows before numbering (same rows, no key)."""
-        s = self.silver
-        return customer_dimension_rows(s.customers, s.demographics, s.locations)
+        """Customer dimension rows before numbering (same rows, no key).
+
+        Checkpointed once: the size check of the fact lookup and the lookup
+        itself then read the stored rows instead of recomputing the window
+        and the two ERP joins.
+        """
+        if "cr" not in self._dims:
+            s = self.silver
+            self._dims["cr"] = self._stored("customers", customer_dimension_rows(s.customers, s.demographics, s.locations))
+        return self._dims["cr"]
 
     @property
     def product_rows(self) -> DataFrame:
-        """Product dimension rows before numbering (same rows, no key)."""
-        s = self.silver
-        return product_dimension_rows(s.products, s.categories)
+        """Product dimension rows before numbering (same rows, no key), checkpointed once."""
+        if "pr" not in self._dims:
+            s = self.silver
+            self._dims["pr"] = self._stored("products", product_dimension_rows(s.products, s.categories))
+        return self._dims["pr"]
 
     def sales_with(self, product_cols: Sequence[str] = (), customer_cols: Sequence[str] = (), keys: bool = False) -> DataFrame:
         """Fact rows plus the named dimension attributes.
@@ -214,8 +244,10 @@ class Gold:
         distributed numbering that produces them) are skipped.
         """
         if keys:
-            return sales_with_dimensions(self.silver_sales(), self.dim_products, self.dim_customers, product_cols, customer_cols)
-        return sales_with_dimensions(self.silver_sales(), self.product_rows, self.customer_rows, product_cols, customer_cols)
+            p, c = self.dim_products, self.dim_customers
+        else:
+            p, c = self.product_rows, self.customer_rows
+        return sales_with_dimensions(self.silver_sales(), p, c, product_cols, customer_cols, **self._counts())
 
 
 def gold_from(spark: SparkSession, source_dir: str, as_of=None) -> Gold:
