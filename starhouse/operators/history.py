@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.cleanse import ColumnOrName, as_col
+from starhouse.operators.ordered import HOT_GROUP_ROWS, position_in_group, with_neighbours
 
 
 def newest_first(date_col: str, tie_cols: Sequence[str]) -> list[Column]:
@@ -39,15 +40,28 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return version_rank(df, keys, order_by, rank).where(F.col(rank) == 1).drop(rank)
 
 
-def derive_end_date(df: DataFrame, key: Column, start: str, tie_cols: Sequence[str], name: str) -> DataFrame:
+def ranked_versions(df: DataFrame, key: str, order_by: Sequence[Column], name: str = "version_rank",
+                    max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Number every version of each key 1, 2, ... in ``order_by`` order.
+
+    Keys with more than ``max_rows`` versions are numbered by the distributed
+    numbering instead of a single-task window.
+    """
+    return position_in_group(df, F.col(key), order_by, name, max_rows)
+
+
+def derive_end_date(df: DataFrame, key: Column, start: str, tie_cols: Sequence[str], name: str,
+                    max_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Set each version's end to the day before the next version's start.
 
     Versions of one ``key`` are ordered by ``start`` then ``tie_cols`` (ascending,
     nulls first); the last version gets a null end.  The source's own end date
-    is not consulted.
+    is not consulted.  A key with more than ``max_rows`` versions (such as a
+    large group of null keys) is handled without a single-task window.
     """
-    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_cols])
-    return df.withColumn(name, F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1))
+    order = [F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_cols]]
+    with_next = with_neighbours(df, key, order, {"__next_start": (F.col(start), 1)}, max_rows)
+    return with_next.withColumn(name, F.date_sub(F.col("__next_start").cast("date"), 1)).drop("__next_start")
 
 
 def validity_ranges(df: DataFrame, key: str, start: str, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.history import latest_per_key, newest_first, validity_ranges, version_rank
+from starhouse.operators.history import latest_per_key, newest_first, ranked_versions, validity_ranges
 from starhouse.operators.joins import left_lookup
 from starhouse.operators.surrogate import assign_row_keys
 from starhouse.plans.gold import gold_from
@@ -43,7 +43,7 @@ def customer_version_history(crm_cust_info: DataFrame, ids: Sequence[int] | None
     rows = crm_cust_info.where(F.col("cst_id").isNotNull())
     if ids is not None:
         rows = rows.where(F.col("cst_id").isin(list(ids)))
-    ranked = version_rank(rows, ["cst_id"], customer_order(), "version_rank")
+    ranked = ranked_versions(rows, "cst_id", customer_order(), "version_rank")
     return ranked.withColumn("is_current", F.col("version_rank") == 1)
 
 

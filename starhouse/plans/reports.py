@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.cleanse import fold_key
 from starhouse.functions.dates import as_of_date, month_start
 from starhouse.operators.joins import left_lookup
+from starhouse.operators.ordered import with_neighbours
 from starhouse.operators.surrogate import first_positions
 from starhouse.plans.gold import Gold, gold_from, sales_summary
 from starhouse.plans.silver import silver_from
@@ -146,17 +147,19 @@ def top_customers_share(crm_sales_details: DataFrame, min_share: float = 0.01) -
 
 def product_cost_changes(silver_products: DataFrame) -> DataFrame:
     """Cost and category change from each product version to the next."""
-    w = Window.partitionBy(fold_key("prd_key")).orderBy(
+    order = [
         F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
         F.col("cat_id").asc_nulls_first(), F.col("prd_nm").asc_nulls_first(), F.col("prd_cost").asc_nulls_first(),
-    )
-    v = silver_products.where(F.col("prd_key").isNotNull()).select(
-        "prd_key", "prd_id", F.col("prd_start_dt").alias("start_date"), F.col("prd_cost").alias("cost"), "cat_id",
-        F.lag("prd_cost").over(w).alias("previous_cost"), F.lag("cat_id").over(w).alias("previous_cat"),
-        F.row_number().over(w).alias("__n"),
-    )
-    return v.where(F.col("__n") > 1).select(
-        "prd_key", "prd_id", "start_date", "previous_cost", "cost", (F.col("cost") - F.col("previous_cost")).alias("change"),
+    ]
+    prev = {
+        "previous_cost": (F.col("prd_cost"), -1),
+        "previous_cat": (F.col("cat_id"), -1),
+        "__has_previous": (F.lit(True), -1),
+    }
+    v = with_neighbours(silver_products.where(F.col("prd_key").isNotNull()), fold_key("prd_key"), order, prev)
+    return v.where(F.col("__has_previous")).select(
+        "prd_key", "prd_id", F.col("prd_start_dt").alias("start_date"), "previous_cost", F.col("prd_cost").alias("cost"),
+        (F.col("prd_cost") - F.col("previous_cost")).alias("change"),
         (~F.col("cat_id").eqNullSafe(F.col("previous_cat"))).alias("category_changed"),
     )
 
@@ -165,11 +168,12 @@ def version_intervals(silver_products: DataFrame) -> DataFrame:
     """Each product version with the half-open date range it is in force:
     from its start to the next version's start of the same product number.
     Of several versions starting on one day only the largest id keeps a range."""
-    w = Window.partitionBy(fold_key("prd_key")).orderBy(F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first())
-    return silver_products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull()).select(
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    dated = silver_products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
+    v = with_neighbours(dated, fold_key("prd_key"), order, {"__to": (F.col("prd_start_dt"), 1)})
+    return v.select(
         F.col("prd_key").alias("__pk"), F.col("prd_id").alias("v_prd_id"), F.col("cat_id").alias("v_cat_id"),
-        F.col("prd_cost").alias("v_prd_cost"), F.col("prd_start_dt").alias("__from"),
-        F.lead("prd_start_dt").over(w).alias("__to"),
+        F.col("prd_cost").alias("v_prd_cost"), F.col("prd_start_dt").alias("__from"), "__to",
     ).where(F.col("__to").isNull() | (F.col("__to") > F.col("__from")))
 
 

@@ -56,3 +56,20 @@ def test_orphans_ignore_null_parents(spark):
     child = spark.createDataFrame([("x",), ("y",), (None,), ("y",)], "k string")
     parent = spark.createDataFrame([("x",), (None,)], "p string")
     assert sorted(r["k"] for r in orphan_rows(child, F.col("k"), parent, F.col("p")).collect()) == ["y", "y"]
+
+
+def test_hot_groups_take_the_distributed_path(spark, odd_dir):
+    """Forcing every group onto the numbered path gives the window's answer."""
+    from starhouse.operators.ordered import position_in_group, with_neighbours
+    from starhouse.sources.tables import Bronze
+
+    products = Bronze(spark, odd_dir).products
+    order = [F.col(c).asc_nulls_first() for c in ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]]
+    group = fold_key("prd_key")
+    values = {"nxt": (F.col("prd_start_dt"), 1), "prv": (F.col("prd_cost"), -1)}
+    plain = with_neighbours(products, group, order, values, max_rows=10**9)
+    forced = with_neighbours(products, group, order, values, max_rows=0)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, forced.collect()), key=str)
+    a = position_in_group(products, group, order, "pos", max_rows=10**9)
+    b = position_in_group(products, group, order, "pos", max_rows=2)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
