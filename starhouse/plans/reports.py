@@ -275,7 +275,10 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = 20) -> DataFrame:
         silver_sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
         .select(F.col("sls_ord_num").alias("o"), F.upper(F.rtrim(F.col("sls_prd_key"))).alias("p"))
         .distinct()
+        .checkpoint(eager=True)
     )
+    # The distinct (order, product) pairs feed the order count, the product
+    # counts and both sides of the pair join; they are computed once.
     orders = items.select(F.count_distinct("o")).scalar()
     frequent = items.groupBy("p").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders).select("p")
     kept = items.join(frequent, "p", "left_semi")

@@ -8,6 +8,7 @@ directory of raw tables and run the same transformation.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,34 +158,38 @@ def silver_categories(erp_px_cat_g1v2: DataFrame, loaded_at: dt.datetime | Colum
 
 
 class Silver:
-    """Lazy silver DataFrames over one bronze source, sharing one load stamp."""
+    """Lazy silver DataFrames over one bronze source, sharing one load stamp.
+
+    Each DataFrame is built once per instance, so a job reading a silver table
+    several times plans (and checks) it once and Spark can reuse its exchanges.
+    """
 
     def __init__(self, bronze: Bronze, as_of=None, loaded_at=None):
         self.bronze = bronze
         self.as_of = as_of
         self.loaded_at = loaded_at
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return silver_customers(self.bronze.customers, self.loaded_at)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return silver_products(self.bronze.products, self.loaded_at)
 
-    @property
+    @cached_property
     def sales(self) -> DataFrame:
         return silver_sales(self.bronze.sales, self.loaded_at)
 
-    @property
+    @cached_property
     def demographics(self) -> DataFrame:
         return silver_demographics(self.bronze.demographics, self.as_of, self.loaded_at)
 
-    @property
+    @cached_property
     def locations(self) -> DataFrame:
         return silver_locations(self.bronze.locations, self.loaded_at)
 
-    @property
+    @cached_property
     def categories(self) -> DataFrame:
         return silver_categories(self.bronze.categories, self.loaded_at)
 
