@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.cleanse import first_known, fold_key
-from starhouse.functions.dates import as_of_date, int_to_date, is_bad_int_date
+from starhouse.functions.dates import as_of_date, is_bad_int_date
 from starhouse.operators.history import derive_end_date
 from starhouse.operators.joins import matched_flag, orphan_rows
 from starhouse.operators.quality import (

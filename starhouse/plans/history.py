@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.history import latest_per_key, newest_first, ranked_versions, validity_ranges
+from starhouse.operators.history import latest_per_key, ranked_versions, validity_ranges
 from starhouse.operators.joins import left_lookup
 from starhouse.operators.surrogate import assign_row_keys
 from starhouse.plans.gold import gold_from

@@ -195,11 +195,31 @@ class Warehouse:
         return self.write(df, "quarantine", table, run_id)
 
     def publish(self, layer: str, table: str, view_name: str | None = None) -> DataFrame:
-        """Expose the current version of a table to SQL users under a stable name."""
-        df = self.table(layer, table)
+        """Expose the current version of a table to SQL users under stable names.
+
+        The table is registered in the catalog as ``<layer>.<table>`` (an
+        external Parquet table repointed to each new version) and as a
+        temporary view ``view_name`` (default: the table name).
+        """
+        cur = self.current(layer, table)
+        if cur is None:
+            raise LookupError(f"{layer}.{table} has no committed version under {self.root}")
+        self.register(layer, table, cur["path"])
+        df = self.spark.read.parquet(cur["path"])
         df.createOrReplaceTempView(view_name or table)
         return df
 
+    def register(self, layer: str, table: str, path: str) -> None:
+        """Create or repoint the catalog table ``<layer>.<table>`` at ``path``."""
+        spark = self.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        name = f"`{layer}`.`{table}`"
+        if spark.catalog.tableExists(f"{layer}.{table}"):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(f"{layer}.{table}")
+        else:
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
 
 def format_error(exc: BaseException) -> str:
     return "".join(traceback.format_exception_only(type(exc), exc)).strip()

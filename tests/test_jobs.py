@@ -48,6 +48,11 @@ def test_refresh_counts_audit_and_resume(spark, sf0001, scratch):
     assert wh.commits().count() == commits_before
     assert {(r.layer, r.table_name): r.rows_written for r in again} == by
     assert spark.table("fact_sales").count() == by[("gold", "fact_sales")]
+    assert spark.sql("SELECT count(*) AS n FROM gold.fact_sales").first()["n"] == by[("gold", "fact_sales")]
+    joined = spark.sql(
+        "SELECT count(*) AS n FROM gold.fact_sales f JOIN gold.dim_customers c ON f.customer_key = c.customer_key"
+    ).first()["n"]
+    assert joined == spark.table("fact_sales").where("customer_key IS NOT NULL").count()
 
 
 def test_failed_step_is_audited_and_raised(spark, sf0001, scratch):
