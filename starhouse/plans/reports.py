@@ -262,14 +262,21 @@ def category_share_by_country(flat: DataFrame) -> DataFrame:
     return per.select("country", "category", "sales_amount", _share(F.col("sales_amount"), country_total).alias("share"))
 
 
-def basket_pairs(silver_sales: DataFrame, min_orders: int = 20) -> DataFrame:
+def basket_pairs(silver_sales: DataFrame, min_orders: int = 20, max_basket: int = 1000, salts: int = 32) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` orders.
 
     Order lines are reduced to distinct (order, product) first (combined
     map-side).  A pair can only reach ``min_orders`` if both products do, so
-    products below the threshold are dropped before pairs are formed.  Pairs
-    come from an equi-join on the order number; adaptive execution splits the
-    join partition of an unusually large order across tasks.
+    products below the threshold are dropped before pairs are formed.
+
+    Orders with at most ``max_basket`` remaining products form their pairs by
+    an equi-join on the order number (at most ``max_basket``^2/2 pairs per
+    order).  Larger orders never form all their pairs when there are fewer of
+    them than ``min_orders``: a qualifying pair then needs at least
+    ``min_orders`` minus that number of ordinary orders, so only those
+    candidate pairs are looked up in the large orders.  Otherwise the large
+    orders' pairs are formed with a salted join that spreads each order over
+    ``salts`` tasks.
     """
     items = (
         silver_sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
@@ -278,16 +285,45 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = 20) -> DataFrame:
         .checkpoint(eager=True)
     )
     # The distinct (order, product) pairs feed the order count, the product
-    # counts and both sides of the pair join; they are computed once.
+    # counts and every join below; they are computed once.
     orders = items.select(F.count_distinct("o")).scalar()
     frequent = items.groupBy("p").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders).select("p")
     kept = items.join(frequent, "p", "left_semi")
-    a = kept.select(F.col("o"), F.col("p").alias("product_a"))
-    b = kept.select(F.col("o").alias("o2"), F.col("p").alias("product_b"))
-    pairs = a.join(b, (F.col("o") == F.col("o2")) & (F.col("product_a") < F.col("product_b")))
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    sizes = kept.groupBy("o").agg(F.count(F.lit(1)).alias("size"))
+    sized = kept.join(sizes, "o").checkpoint(eager=True)
+    small = sized.where(F.col("size") <= max_basket).select("o", "p")
+    large = sized.where(F.col("size") > max_basket).select("o", "p")
+    large_orders = large.select(F.count_distinct("o")).first()[0]
+
+    def pairs_of(part: DataFrame) -> DataFrame:
+        a = part.select(F.col("o"), F.col("p").alias("product_a"))
+        b = part.select(F.col("o").alias("o2"), F.col("p").alias("product_b"))
+        return a.join(b, (F.col("o") == F.col("o2")) & (F.col("product_a") < F.col("product_b")))
+
+    counted = pairs_of(small).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    if large_orders and large_orders < min_orders:
+        candidates = counted.where(F.col("orders") >= min_orders - large_orders)
+        in_a = large.select(F.col("o"), F.col("p").alias("la"))
+        in_b = large.select(F.col("o").alias("ob"), F.col("p").alias("lb"))
+        hits = (
+            candidates.select("product_a", "product_b")
+            .join(in_a, F.col("product_a") == F.col("la"))
+            .join(in_b, (F.col("o") == F.col("ob")) & (F.col("product_b") == F.col("lb")))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("extra"))
+        )
+        counted = candidates.join(hits, ["product_a", "product_b"], "left").select(
+            "product_a", "product_b", (F.col("orders") + F.coalesce(F.col("extra"), F.lit(0))).alias("orders")
+        )
+    elif large_orders:
+        a = large.select("o", F.col("p").alias("product_a"), F.pmod(F.xxhash64("p"), F.lit(salts)).alias("s"))
+        b = large.select(F.col("o").alias("o2"), F.col("p").alias("product_b")).withColumn(
+            "s2", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+        )
+        big = a.join(b, (F.col("o") == F.col("o2")) & (F.col("s") == F.col("s2")) & (F.col("product_a") < F.col("product_b")))
+        big_counted = big.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+        counted = counted.unionByName(big_counted).groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders"))
     return counted.where(F.col("orders") >= min_orders).select(
-        "product_a", "product_b", "orders", (F.col("orders") / orders).alias("support")
+        "product_a", "product_b", F.col("orders").cast("long").alias("orders"), (F.col("orders") / orders).alias("support")
     )
 
 
