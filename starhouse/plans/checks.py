@@ -181,6 +181,23 @@ def product_join_fanout(dim_products: DataFrame) -> DataFrame:
     )
 
 
+def gender_conflicts(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
+    """Customers whose CRM gender and a matching ERP gender are both known and disagree."""
+    d = silver_demographics.select(fold_key("cid").alias("__dk"), "gen").where(F.col("__dk").isNotNull())
+    joined = silver_customers.join(d, fold_key("cst_key") == F.col("__dk"))
+    known = (F.col("cst_gndr") != "n/a") & (F.col("gen") != "n/a")
+    return joined.where(known & (F.col("cst_gndr") != F.col("gen"))).select(
+        F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"),
+        F.col("cst_gndr").alias("crm_gender"), F.col("gen").alias("erp_gender"),
+    ).distinct()
+
+
+def repeated_sales_lines(crm_sales_details: DataFrame) -> DataFrame:
+    """Raw order lines that occur more than once, all nine values equal (nulls
+    equal), with their number of copies.  Copies are combined map-side."""
+    return duplicate_keys(crm_sales_details, crm_sales_details.columns, name="copies")
+
+
 # ----- previews and profiles ----------------------------------------------
 
 def value_domains(bronze: Bronze) -> DataFrame:
@@ -394,6 +411,15 @@ def build_product_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame
     return checks_from(spark, source_dir).product_join_fanout()
 
 
+def build_gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_from(spark, source_dir)
+    return gender_conflicts(s.customers, s.demographics)
+
+
+def build_repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repeated_sales_lines(Bronze(spark, source_dir).sales)
+
+
 def build_quality_report(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return checks_from(spark, source_dir, as_of).report()
 
@@ -556,6 +582,14 @@ SELECT prd_id, prd_key, CAST(prd_start_dt AS DATE) AS start_date, CAST(prd_end_d
        CAST(prd_end_dt AS DATE) IS DISTINCT FROM rebuilt_end AS differs
 FROM crm_prd_info
 """
+GENDER_CONFLICTS_SQL = f"""
+SELECT DISTINCT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_gndr AS crm_gender, d.gen AS erp_gender
+FROM silver_customers c JOIN silver_demographics d ON {_fold('d.cid')} = {_fold('c.cst_key')}
+WHERE c.cst_gndr != 'n/a' AND d.gen != 'n/a' AND c.cst_gndr != d.gen
+"""
+REPEATED_SALES_LINES_SQL = """
+SELECT *, count(*) AS copies FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1
+"""
 QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{rule}' AS rule, '{layer}' AS layer, count(*) AS violations, count(*) = 0 AS passed FROM {rule}"
     for rule, layer in REPORT_RULES
@@ -585,4 +619,6 @@ REFERENCE_SQL = {
     "sorted_countries": SORTED_COUNTRIES_SQL,
     "sales_repair_preview": SALES_REPAIR_PREVIEW_SQL,
     "product_end_date_preview": PRODUCT_END_DATE_PREVIEW_SQL,
+    "gender_conflicts": GENDER_CONFLICTS_SQL,
+    "repeated_sales_lines": REPEATED_SALES_LINES_SQL,
 }

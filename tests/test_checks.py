@@ -10,7 +10,7 @@ from tests.compare import assert_matches_reference, duck_rows
 
 CHECK_NAMES = [rule for rule, _ in checks.REPORT_RULES] + [
     "value_domains", "erp_key_preview", "gender_crosswalk", "sorted_countries", "sales_repair_preview",
-    "product_end_date_preview",
+    "product_end_date_preview", "gender_conflicts", "repeated_sales_lines",
 ]
 
 
