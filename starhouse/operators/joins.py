@@ -163,3 +163,75 @@ def unused_members(lookup: DataFrame, key: str, users: DataFrame, user_key: Colu
     """Distinct non-null lookup keys (as stored) that no user row refers to,
     comparing ``fold``-style expressions supplied by the caller."""
     return orphan_rows(lookup.select(key).where(F.col(key).isNotNull()).distinct(), F.upper(F.rtrim(F.col(key))), users, user_key)
+
+
+# A right-hand key with more rows than this is spread over several join tasks.
+HOT_KEY_ROWS = 1_000_000
+_EXPAND_CHUNK = 100_000
+
+
+def expand_copies(df: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row ``copies`` times (null counts as once), building arrays of
+    at most 100,000 elements, then drop the count."""
+    n = F.coalesce(F.col(copies), F.lit(1).cast("long"))
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / _EXPAND_CHUNK).cast("long"))
+    cols = [c for c in df.columns if c != copies]
+    per_chunk = F.least(F.lit(_EXPAND_CHUNK).cast("long"), F.col("__n") - F.col("__chunk") * _EXPAND_CHUNK)
+    return (
+        df.select(*cols, n.alias("__n"), F.explode(chunks).alias("__chunk"))
+        .select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), per_chunk)).alias("__i"))
+        .drop("__i")
+    )
+
+
+def heavy_keys(df: DataFrame, key: Column, max_rows: int, sample_rows: int = HOT_SAMPLE_ROWS) -> list:
+    """Non-null values of ``key`` estimated to hold more than ``max_rows`` rows.
+
+    Counted on the key column alone, from a seeded sample of about
+    ``sample_rows`` rows when the table is larger.  At most ``rows / max_rows``
+    values can qualify.
+    """
+    total = df.count()
+    if total <= max_rows:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    sampled = df.select(key.alias("k")).where(F.col("k").isNotNull())
+    if fraction < 1.0:
+        sampled = sampled.sample(fraction=fraction, seed=23)
+    limit = int(total // max(max_rows, 1)) + 1
+    rows = sampled.groupBy("k").count().where(F.col("count") > max_rows * fraction).limit(limit).collect()
+    return [r["k"] for r in rows]
+
+
+def left_join_spreading_right(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: Column,
+    right_key: Column,
+    max_rows: int = HOT_KEY_ROWS,
+    salts: int = 64,
+) -> DataFrame:
+    """Left join that stays balanced when one right-hand key holds very many rows.
+
+    Keys estimated to hold more than ``max_rows`` right rows take a separate
+    path: their identical right rows are collapsed with a copy count
+    (combined map-side, so a large group of copies shrinks before the
+    shuffle), the distinct rows are spread over ``salts`` partitions by a hash
+    of their values, the matching left rows are copied to each, and copies are
+    expanded again after the join.  Other keys use a plain left join, so the
+    result always equals a plain left join.
+    """
+    lk, rk, cp = "__spread_lkey", "__spread_rkey", "__spread_copies"
+    rcols = right.columns
+    l = left.withColumn(lk, left_key)
+    r = right.withColumn(rk, right_key).where(F.col(rk).isNotNull())
+    hot = heavy_keys(r, F.col(rk), max_rows)
+    if not hot:
+        return l.join(r, F.col(lk) == F.col(rk), "left").drop(lk, rk)
+    is_hot_l = F.coalesce(F.col(lk).isin(hot), F.lit(False))
+    cold = l.where(~is_hot_l).join(r.where(~F.col(rk).isin(hot)), F.col(lk) == F.col(rk), "left")
+    distinct_hot = r.where(F.col(rk).isin(hot)).groupBy(*rcols, rk).agg(F.count(F.lit(1)).alias(cp))
+    lh = l.where(is_hot_l).withColumn("__s", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    rh = distinct_hot.withColumn("__s2", F.pmod(F.xxhash64(*rcols), F.lit(salts)))
+    hot_part = lh.join(rh, (F.col(lk) == F.col(rk)) & (F.col("__s") == F.col("__s2")), "inner").drop("__s", "__s2")
+    return cold.drop(lk, rk).unionByName(expand_copies(hot_part.drop(lk, rk), cp))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.cleanse import first_known, fold_key
 from starhouse.functions.dates import as_of_date, is_bad_int_date
 from starhouse.operators.history import derive_end_date
-from starhouse.operators.joins import matched_flag, orphan_rows
+from starhouse.operators.joins import left_join_spreading_right, matched_flag, orphan_rows
 from starhouse.operators.quality import (
     count_rows,
     duplicate_keys,
@@ -183,9 +183,9 @@ def product_join_fanout(dim_products: DataFrame) -> DataFrame:
 
 def gender_conflicts(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
     """Customers whose CRM gender and a matching ERP gender are both known and disagree."""
-    d = silver_demographics.select(fold_key("cid").alias("__dk"), "gen").where(F.col("__dk").isNotNull())
-    joined = silver_customers.join(d, fold_key("cst_key") == F.col("__dk"))
-    known = (F.col("cst_gndr") != "n/a") & (F.col("gen") != "n/a")
+    d = silver_demographics.select(fold_key("cid").alias("__dk"), "gen")
+    joined = left_join_spreading_right(silver_customers, d, fold_key("cst_key"), F.col("__dk"))
+    known = F.col("gen").isNotNull() & (F.col("cst_gndr") != "n/a") & (F.col("gen") != "n/a")
     return joined.where(known & (F.col("cst_gndr") != F.col("gen"))).select(
         F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"),
         F.col("cst_gndr").alias("crm_gender"), F.col("gen").alias("erp_gender"),
@@ -214,8 +214,8 @@ def erp_key_preview(bronze: Bronze, silver_customers: DataFrame) -> DataFrame:
 
 
 def gender_crosswalk(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
-    d = silver_demographics.select(fold_key("cid").alias("__dk"), "gen").where(F.col("__dk").isNotNull())
-    joined = silver_customers.join(d, fold_key("cst_key") == F.col("__dk"), "left")
+    d = silver_demographics.select(fold_key("cid").alias("__dk"), "gen")
+    joined = left_join_spreading_right(silver_customers, d, fold_key("cst_key"), F.col("__dk"))
     return joined.select(
         F.col("cst_gndr").alias("crm_gender"), F.col("gen").alias("erp_gender"),
         first_known("cst_gndr", "gen").alias("resolved_gender"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.cleanse import first_known, fold_key
-from starhouse.operators.joins import left_lookup
+from starhouse.operators.joins import HOT_KEY_ROWS, left_join_spreading_right, left_lookup
 from starhouse.operators.surrogate import assign_row_keys
 from starhouse.plans.silver import Silver, silver_from
 
@@ -39,13 +39,20 @@ FLAT_COLUMNS = [
 ]
 
 
-def customer_dimension_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def customer_dimension_rows(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, max_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Silver customers with every matching demographics and location row
-    (keys compared without case or trailing spaces), before numbering."""
+    (keys compared without case or trailing spaces), before numbering.
+
+    The ERP side may repeat an id many times; such ids are spread over several
+    join tasks instead of one.
+    """
     c = customers.withColumn("__ck", fold_key("cst_key"))
-    d = demographics.select(fold_key("cid").alias("__dk"), "bdate", "gen").where(F.col("__dk").isNotNull())
-    loc = locations.select(fold_key("cid").alias("__lk"), "cntry").where(F.col("__lk").isNotNull())
-    joined = c.join(d, F.col("__ck") == F.col("__dk"), "left").join(loc, F.col("__ck") == F.col("__lk"), "left")
+    d = demographics.select(fold_key("cid").alias("__dk"), "bdate", "gen")
+    loc = locations.select(fold_key("cid").alias("__lk"), "cntry")
+    with_d = left_join_spreading_right(c, d, F.col("__ck"), F.col("__dk"), max_rows)
+    joined = left_join_spreading_right(with_d, loc, F.col("__ck"), F.col("__lk"), max_rows)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

@@ -73,3 +73,16 @@ def test_hot_groups_take_the_distributed_path(spark, odd_dir):
     a = position_in_group(products, group, order, "pos", max_rows=10**9)
     b = position_in_group(products, group, order, "pos", max_rows=2)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_spreading_join_equals_plain_left_join(spark):
+    from starhouse.operators.joins import left_join_spreading_right
+
+    # Made-up rows: a hot right key with many copies and distinct rows, a null key, unmatched keys.
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], "k string, x int")
+    right_rows = [("a", 10)] * 50 + [("a", i) for i in range(100, 140)] + [("b", 7), ("b", 7), (None, 9), ("z", 1)]
+    right = spark.createDataFrame(right_rows, "rk string, y int")
+    plain = sorted(map(tuple, left.join(right, left.k == right.rk, "left").select("k", "x", "y").collect()), key=str)
+    for max_rows in (0, 5, 10**9):
+        got = left_join_spreading_right(left, right, F.col("k"), F.col("rk"), max_rows=max_rows, salts=7)
+        assert sorted(map(tuple, got.select("k", "x", "y").collect()), key=str) == plain
