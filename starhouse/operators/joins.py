@@ -139,14 +139,25 @@ def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, Column, Column]
     return out
 
 
-def orphan_rows(child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
+def orphan_rows(child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column,
+                sql_nulls: bool = False) -> DataFrame:
     """Rows of ``child`` whose non-null key matches no ``parent`` key.
 
-    Null child keys are never reported and null parent keys cannot hide
-    orphans (unlike ``NOT IN`` over a parent holding a null).
+    By default null child keys are never reported and null parent keys cannot
+    hide orphans.  With ``sql_nulls`` the result is exactly SQL's
+    ``key NOT IN (parent keys)``: nothing when the parent holds a null key,
+    every child row (null keys included) when the parent is empty.  That case
+    analysis reads a one-row summary of the parent.
     """
     ck, pk = "__ck", "__pk"
-    c = child.withColumn(ck, child_key).where(F.col(ck).isNotNull())
+    keyed = child.withColumn(ck, child_key)
+    if sql_nulls:
+        summary = parent.agg(F.count(F.lit(1)).alias("n"), F.count_if(parent_key.isNull()).alias("nulls")).first()
+        if summary["nulls"]:
+            return child.limit(0)
+        if summary["n"] == 0:
+            return child
+    c = keyed.where(F.col(ck).isNotNull())
     p = parent.select(parent_key.alias(pk)).where(F.col(pk).isNotNull()).distinct()
     return c.join(p, F.col(ck) == F.col(pk), "left_anti").drop(ck)
 

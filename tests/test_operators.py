@@ -86,3 +86,22 @@ def test_spreading_join_equals_plain_left_join(spark):
     for max_rows in (0, 5, 10**9):
         got = left_join_spreading_right(left, right, F.col("k"), F.col("rk"), max_rows=max_rows, salts=7)
         assert sorted(map(tuple, got.select("k", "x", "y").collect()), key=str) == plain
+
+
+def test_orphans_with_sql_not_in_semantics(spark):
+    import duckdb
+
+    # Made-up keys: a null child key and parents with and without a null key.
+    child = spark.createDataFrame([("x",), ("y",), (None,)], "k string")
+    cases = {"with_null": [("x",), (None,)], "no_null": [("x",)], "empty": []}
+    for name, rows in cases.items():
+        parent = spark.createDataFrame(rows, "p string")
+        got = sorted((r["k"] or "") for r in orphan_rows(child, F.col("k"), parent, F.col("p"), sql_nulls=True).collect())
+        con = duckdb.connect()
+        con.execute("CREATE TABLE c (k VARCHAR)")
+        con.execute("INSERT INTO c VALUES ('x'), ('y'), (NULL)")
+        con.execute("CREATE TABLE p (p VARCHAR)")
+        for (v,) in rows:
+            con.execute("INSERT INTO p VALUES (?)", [v])
+        want = sorted((r[0] or "") for r in con.execute("SELECT k FROM c WHERE k NOT IN (SELECT p FROM p)").fetchall())
+        assert got == want, name
