@@ -105,3 +105,17 @@ def test_orphans_with_sql_not_in_semantics(spark):
             con.execute("INSERT INTO p VALUES (?)", [v])
         want = sorted((r[0] or "") for r in con.execute("SELECT k FROM c WHERE k NOT IN (SELECT p FROM p)").fetchall())
         assert got == want, name
+
+
+def test_lookup_broadcasts_only_hot_rows_when_they_fit(spark):
+    # Made-up rows: 'a' is hot in the fact; the dimension is too big to broadcast whole
+    # under the tiny bound, but the two rows of 'a' fit.
+    fact = spark.createDataFrame([("a",)] * 30 + [(f"k{i}",) for i in range(10)], "k string")
+    dim = spark.createDataFrame([("a", 1), ("a", 2)] + [(f"k{i}", i) for i in range(10)], "dk string, v int")
+    from starhouse.operators.joins import estimated_row_bytes
+
+    width = estimated_row_bytes(dim.withColumn("__dk", F.col("dk")).schema)
+    out = left_lookup(fact, dim, F.col("k"), F.col("dk"), max_broadcast_bytes=3 * width, hot_share=0.2)
+    got = sorted((r["k"], r["v"]) for r in out.collect())
+    want = sorted([("a", 1), ("a", 2)] * 30 + [(f"k{i}", i) for i in range(10)])
+    assert got == want
