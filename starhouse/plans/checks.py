@@ -40,6 +40,7 @@ from starhouse.plans.silver import (
 )
 from starhouse.schemas import BRONZE_TABLES
 from starhouse.sources.tables import Bronze
+from starhouse.sources.warehouse import Warehouse, default_root, new_run_id
 
 # Text columns checked for padding, per bronze table.
 PADDED_COLUMNS = {
@@ -420,8 +421,17 @@ def build_repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFram
     return repeated_sales_lines(Bronze(spark, source_dir).sales)
 
 
-def build_quality_report(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return checks_from(spark, source_dir, as_of).report()
+def store_report(warehouse: Warehouse, report: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Keep the report of one run as a new version of the ``quality.quality_report``
+    table (earlier runs stay in the commit log) and return the stored rows."""
+    warehouse.load(report, "quality", "quality_report", run_id or new_run_id())
+    return warehouse.table("quality", "quality_report")
+
+
+def build_quality_report(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Run every rule over ``source_dir`` and store the report as this run's table."""
+    report = checks_from(spark, source_dir, as_of).report()
+    return store_report(Warehouse(spark, root or default_root(spark, source_dir)), report)
 
 
 def build_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:

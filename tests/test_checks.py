@@ -24,10 +24,15 @@ def test_check_on_odd_rows(spark, odd_dir, name):
     assert_matches_reference(getattr(checks, f"build_{name}")(spark, odd_dir), odd_dir, name)
 
 
-def test_quality_report(spark, sf001):
-    report = checks.build_quality_report(spark, sf001)
+def test_quality_report(spark, sf001, scratch):
+    report = checks.build_quality_report(spark, sf001, root=scratch)
     assert report.count() == len(checks.REPORT_RULES)
     assert_matches_reference(report, sf001, "quality_report")
+    from starhouse.sources.warehouse import Warehouse
+
+    checks.build_quality_report(spark, sf001, root=scratch)
+    runs = Warehouse(spark, scratch).commits().where("table_name = 'quality_report'").select("run_id").distinct().count()
+    assert runs == 2
 
 
 def test_end_date_preview_key_filter(spark, sf001):

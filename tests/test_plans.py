@@ -61,7 +61,7 @@ def test_newest_customer_is_a_group_limit(spark, sf0001):
 
 @pytest.mark.parametrize("build", [
     gold.build_dim_customers, gold.build_dim_products, gold.build_fact_sales, gold.build_flat_sales,
-    checks.build_quality_report, reports.build_customer_rfm_scores, reports.build_sales_at_order_version,
+    lambda spark, d: checks.checks_from(spark, d).report(), reports.build_customer_rfm_scores, reports.build_sales_at_order_version,
     history.build_surrogate_key_assignment,
 ])
 def test_no_python_and_no_single_partition_window(spark, sf0001, build):
