@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, source_dir: str, table: str, cols: Sequence[
     """Read one table of a source directory, optionally only the named columns."""
     df = spark.read.parquet(table_path(source_dir, table))
     if table in BRONZE_SCHEMAS:
-        # Fix the column order and types of the bronze contract.
+        # Fix the column order and types of the bronze schema.
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMAS[table].fields])
     return df.select(*cols) if cols else df
 
