@@ -41,9 +41,10 @@ def build_stream_daily_sales(spark: SparkSession, source_dir: str, root: str | N
 
 def build_stream_dedup_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     home = stream_home(spark, source_dir, "dedup_lines", root)
+    wh = Warehouse(spark, f"{home}/warehouse")
     sales = st.parquet_stream(spark, table_files(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
-    st.wait(st.start_dedup_lines(spark, sales, f"{home}/table", f"{home}/checkpoint"))
-    return spark.read.parquet(f"{home}/table")
+    st.wait(st.start_dedup_lines(spark, sales, wh, f"{home}/checkpoint"))
+    return st.dedup_lines_table(wh)
 
 
 def build_stream_latest_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

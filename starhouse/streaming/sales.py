@@ -134,20 +134,37 @@ def daily_sales_table(warehouse: Warehouse) -> DataFrame:
 # ----- deduplication ------------------------------------------------------
 
 def distinct_lines(sales: DataFrame) -> DataFrame:
-    """First occurrence of every exact sales line (nulls compare equal).
-
-    Seen rows are kept in the streaming state store, which survives restarts
-    through the checkpoint; a RocksDB state store keeps large state off-heap.
+    """Every distinct sales line with the first and last micro-batch time it was seen.
+
+    A streaming aggregate over all nine columns (nulls compare equal): it
+    combines copies map-side before the shuffle, so a large group of
+    identical lines does not land on one task, and its state, kept in the
+    checkpoint, remembers every line across restarts.  In update mode a line
+    is output whenever it appears; it is a first occurrence exactly when its
+    first and last batch times are both the current batch's.
     """
-    return sales.dropDuplicates(CRM_SALES_DETAILS.fieldNames())
+    seen = sales.withColumn("__seen", F.current_timestamp())
+    return seen.groupBy(*CRM_SALES_DETAILS.fieldNames()).agg(
+        F.min("__seen").alias("__first"), F.max("__seen").alias("__last")
+    )
 
 
-def start_dedup_lines(spark: SparkSession, sales: DataFrame, target: str, checkpoint: str,
+def start_dedup_lines(spark: SparkSession, sales: DataFrame, warehouse: Warehouse, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    writer = distinct_lines(sales).writeStream.format("parquet").option("path", target).outputMode("append")
+    """Append first occurrences of sales lines to the ``dedup_lines`` table,
+    one committed partition per micro-batch (a replayed batch replaces its own)."""
+    def write(updated: DataFrame, batch_id: int) -> None:
+        first = updated.where(F.col("__first") == F.col("__last")).drop("__first", "__last")
+        run = f"batch-{batch_id}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+        warehouse.write_partitions(first.withColumn("batch_id", F.lit(str(batch_id))), "silver", "dedup_lines", run, "batch_id")
+    writer = distinct_lines(sales).writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, checkpoint, available_now)
 
 
+def dedup_lines_table(warehouse: Warehouse) -> DataFrame:
+    return warehouse.partitioned_table("silver", "dedup_lines", "batch_id", CRM_SALES_DETAILS).drop("batch_id")
+
+
 # ----- latest customers ---------------------------------------------------
 
 def start_latest_customers(spark: SparkSession, versions: DataFrame, warehouse: Warehouse, checkpoint: str,

@@ -55,11 +55,14 @@ def test_daily_totals_include_late_lines(spark, sf0001, scratch):
 def test_dedup_stream_equals_distinct(spark, sf0001, scratch):
     raw = Bronze(spark, sf0001).sales
     landing = f"{scratch}/landing"
-    # Every row arrives twice, in different files.
-    _split_parquet(raw.unionByName(raw), landing, 3)
-    st.wait(st.start_dedup_lines(spark, st.parquet_stream(spark, f"{landing}/*", CRM_SALES_DETAILS, 1),
-                                 f"{scratch}/out", f"{scratch}/ck"))
-    assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(raw.distinct())
+    # Every row arrives twice, in different files; a restart happens between files.
+    doubled = raw.unionByName(raw)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    _split_parquet(doubled, landing, 4, only=[0, 1])
+    st.wait(st.start_dedup_lines(spark, st.parquet_stream(spark, f"{landing}/*", CRM_SALES_DETAILS, 1), wh, f"{scratch}/ck"))
+    _split_parquet(doubled, landing, 4, only=[2, 3])
+    st.wait(st.start_dedup_lines(spark, st.parquet_stream(spark, f"{landing}/*", CRM_SALES_DETAILS, 1), wh, f"{scratch}/ck"))
+    assert _rows(st.dedup_lines_table(wh)) == _rows(raw.distinct())
 
 
 def test_latest_customers_any_arrival_order(spark, sf0001, scratch):
