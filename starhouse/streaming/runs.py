@@ -40,7 +40,7 @@ def build_stream_daily_sales(spark: SparkSession, source_dir: str, root: str | N
 
 
 def build_stream_dedup_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    home = stream_home(spark, source_dir, "dedup_lines", root)
+    home = stream_home(spark, source_dir, "first_sales_lines", root)
     wh = Warehouse(spark, f"{home}/warehouse")
     sales = st.parquet_stream(spark, table_files(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
     st.wait(st.start_dedup_lines(spark, sales, wh, f"{home}/checkpoint"))
