@@ -134,3 +134,54 @@ def test_sales_batches_replace_not_duplicate(spark, sf0001, scratch):
     stored = jobs.stored_sales_batches(wh)
     assert _rows(stored.drop("batch")) == _rows(silver_from(spark, sf0001).sales)
     assert sorted(r["batch"] for r in stored.select("batch").distinct().collect()) == names
+
+
+def test_stopped_run_resumes_to_the_uninterrupted_result(spark, sf0001, scratch, monkeypatch):
+    source = Bronze(spark, sf0001)
+    stopped = Warehouse(spark, f"{scratch}/stopped")
+    run_id = new_run_id()
+    original = Warehouse.write
+
+    def failing(self, df, layer, table, rid):
+        if (layer, table) == ("silver", "crm_sales_details"):
+            raise RuntimeError("stopped for the test")
+        return original(self, df, layer, table, rid)
+
+    monkeypatch.setattr(Warehouse, "write", failing)
+    with pytest.raises(RuntimeError):
+        jobs.refresh_warehouse(stopped, source, run_id=run_id)
+    monkeypatch.setattr(Warehouse, "write", original)
+    failed = stopped.audit().where((F.col("run_id") == run_id) & (F.col("status") == "failed")).collect()
+    assert [(r["layer"], r["table_name"]) for r in failed] == [("silver", "crm_sales_details")]
+    jobs.refresh_warehouse(stopped, source, run_id=run_id)
+
+    clean = Warehouse(spark, f"{scratch}/clean")
+    jobs.refresh_warehouse(clean, source)
+    tables = [("bronze", t) for t in BRONZE_TABLES] + [("silver", t) for t in jobs.SILVER_TABLES] + [
+        ("gold", t) for t in jobs.GOLD_DATASETS]
+    for layer, table in tables:
+        assert _rows(stopped.table(layer, table)) == _rows(clean.table(layer, table)), (layer, table)
+
+
+def test_csv_load_twice_leaves_same_bronze(spark, sf0001, scratch):
+    import os
+
+    paths = {}
+    for t in BRONZE_TABLES:
+        df = Bronze(spark, sf0001).table(t)
+        folder = f"{scratch}/csv/{t}"
+        os.makedirs(folder)
+        with open(f"{folder}/extract.csv", "w") as fh:
+            fh.write(",".join(df.columns) + "\n")
+            for r in df.collect():
+                fh.write(",".join("" if v is None else (v.strftime("%Y-%m-%d %H:%M:%S") if hasattr(v, "hour") else str(v))
+                                  for v in r) + "\n")
+        paths[t] = folder
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = jobs.load_bronze_csv(wh, paths, new_run_id())
+    tables = {t: _rows(wh.table("bronze", t)) for t in BRONZE_TABLES}
+    second = jobs.load_bronze_csv(wh, paths, new_run_id())
+    assert first == second and all(rejected == 0 for _, _, rejected in first)
+    for t in BRONZE_TABLES:
+        assert _rows(wh.table("bronze", t)) == tables[t]
+        assert len(tables[t]) == Bronze(spark, sf0001).table(t).count()
