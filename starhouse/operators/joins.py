@@ -171,9 +171,13 @@ def matched_flag(child: DataFrame, child_key: Column, parent: DataFrame, parent_
 
 
 def unused_members(lookup: DataFrame, key: str, users: DataFrame, user_key: Column) -> DataFrame:
-    """Distinct non-null lookup keys (as stored) that no user row refers to,
-    comparing ``fold``-style expressions supplied by the caller."""
-    return orphan_rows(lookup.select(key).where(F.col(key).isNotNull()).distinct(), F.upper(F.rtrim(F.col(key))), users, user_key)
+    """Distinct non-null lookup keys (as stored) that no user row refers to.
+
+    Lookup keys are compared without case or trailing spaces; ``user_key``
+    should be folded the same way by the caller.
+    """
+    distinct_keys = lookup.select(key).where(F.col(key).isNotNull()).distinct()
+    return orphan_rows(distinct_keys, F.upper(F.rtrim(F.col(key))), users, user_key)
 
 
 # A right-hand key with more rows than this is spread over several join tasks.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.cleanse import first_known, fold_key
 from starhouse.functions.dates import as_of_date, is_bad_int_date
 from starhouse.operators.history import derive_end_date
-from starhouse.operators.joins import left_join_spreading_right, matched_flag, orphan_rows
+from starhouse.operators.joins import left_join_spreading_right, matched_flag, orphan_rows, unused_members
 from starhouse.operators.quality import (
     count_rows,
     duplicate_keys,
@@ -151,8 +151,7 @@ def orphan_erp_customers(bronze: Bronze, silver_customers: DataFrame) -> DataFra
 
 
 def unused_categories(erp_px_cat_g1v2: DataFrame, silver_products: DataFrame) -> DataFrame:
-    ids = erp_px_cat_g1v2.select("id").where(F.col("id").isNotNull()).distinct()
-    return orphan_rows(ids, fold_key("id"), silver_products, fold_key("cat_id"))
+    return unused_members(erp_px_cat_g1v2, "id", silver_products, fold_key("cat_id"))
 
 
 # ----- silver and gold checks ---------------------------------------------
