@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import checkpoint_dir
+from starhouse.session import checkpointed
 
 _COPIES = "__copies"
 _CHUNK = "__chunk"
@@ -41,14 +41,13 @@ def _numbered_copies(df: DataFrame, order_by: Sequence[Column], name: str, parti
     """Every row of ``df`` (copies expanded again) with its 1-based position
     ``name`` in the total order, plus the bookkeeping columns of its copy group."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     cols = df.columns
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_order = list(order_by) + [F.col(c).asc_nulls_first() for c in cols]
 
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     ordered = distinct_rows.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
-    fixed = ordered.checkpoint(eager=True)
+    fixed = checkpointed(ordered)
 
     sizes = (
         fixed.select(F.spark_partition_id().alias(_PID), _COPIES)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from starhouse.session import checkpointed
 
 from starhouse.functions.cleanse import first_known, fold_key
 from starhouse.operators.joins import HOT_KEY_ROWS, left_join_spreading_right, left_lookup
@@ -188,7 +189,7 @@ class Gold:
     def _stored(self, key: str, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` once, counting its rows in the same job."""
         obs = Observation()
-        stored = df.observe(obs, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+        stored = checkpointed(df.observe(obs, F.count(F.lit(1)).alias("n")))
         self._rows[key] = int(obs.get["n"])
         return stored
 

@@ -21,6 +21,7 @@ from starhouse.operators.ordered import with_neighbours
 from starhouse.operators.surrogate import first_positions
 from starhouse.plans.gold import Gold, gold_from, sales_summary
 from starhouse.plans.silver import silver_from
+from starhouse.session import checkpointed
 from starhouse.sources.tables import Bronze
 
 # Age bands by completed years at the order date (lower bound, label).
@@ -105,12 +106,12 @@ def _competition_score(totals: DataFrame, value: str, best_high: bool, n: Column
 
 def customer_rfm_scores(totals: DataFrame, as_of=None) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 (5 best) per customer key."""
-    base = totals.where(F.col("last_order_date").isNotNull()).select(
+    base = checkpointed(totals.where(F.col("last_order_date").isNotNull()).select(
         "customer_key",
         F.datediff(as_of_date(as_of), F.col("last_order_date")).alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.coalesce(F.col("sales_amount"), F.lit(0).cast("long")).alias("monetary"),
-    ).checkpoint(eager=True)
+    ))
     # The base is read by three rankings and three lookups; the checkpoint in
     # the shared folder computes it once and cuts the lineage back to the fact.
     n = base.select(F.count(F.lit(1))).scalar()
@@ -278,11 +279,10 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = 20, max_basket: int
     orders' pairs are formed with a salted join that spreads each order over
     ``salts`` tasks.
     """
-    items = (
+    items = checkpointed(
         silver_sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
         .select(F.col("sls_ord_num").alias("o"), F.upper(F.rtrim(F.col("sls_prd_key"))).alias("p"))
         .distinct()
-        .checkpoint(eager=True)
     )
     # The distinct (order, product) pairs feed the order count, the product
     # counts and every join below; they are computed once.
@@ -290,7 +290,7 @@ def basket_pairs(silver_sales: DataFrame, min_orders: int = 20, max_basket: int
     frequent = items.groupBy("p").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders).select("p")
     kept = items.join(frequent, "p", "left_semi")
     sizes = kept.groupBy("o").agg(F.count(F.lit(1)).alias("size"))
-    sized = kept.join(sizes, "o").checkpoint(eager=True)
+    sized = checkpointed(kept.join(sizes, "o"))
     small = sized.where(F.col("size") <= max_basket).select("o", "p")
     large = sized.where(F.col("size") > max_basket).select("o", "p")
     large_orders = large.select(F.count_distinct("o")).first()[0]

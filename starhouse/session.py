@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs are tuned for: adaptive execution re-plans joins
 # from runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -35,17 +38,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage write there, so the folder must be on storage every
-    executor can reach.  It is never chosen here: a missing setting is an error.
+    executor can reach.  Only a session that runs in a single process gets a
+    temporary folder where the setting is missing; on a cluster that is an error.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder on shared storage "
-        "(for example an HDFS or object-store path) before running warehouse jobs"
-    )
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared storage "
+                "(for example an HDFS or object-store path) before running warehouse jobs")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starhouse-ckpt-"))
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` kept in the checkpoint folder, cut off from how they were made."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
