@@ -59,7 +59,7 @@ def value_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame
     return stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def profile_columns(df: DataFrame, table: str, rsd: float = 0.02) -> DataFrame:
+def profile_columns(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     """Row count, nulls, blanks, padded values and estimated distinct values per
     column, all from one aggregate over one scan of the table."""
     aggs = [F.count(F.lit(1)).alias("__rows")]

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.session import checkpointed
@@ -37,29 +37,30 @@ _OFFSET = "__offset"
 CHUNK_ROWS = 100_000
 
 
-def _numbered_copies(df: DataFrame, order_by: Sequence[Column], name: str, partitions: int | None) -> DataFrame:
-    """Every row of ``df`` (copies expanded again) with its 1-based position
-    ``name`` in the total order, plus the bookkeeping columns of its copy group."""
+def _ordered_rows(df: DataFrame, order_by: Sequence[Column], partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows of ``df`` with their copies, sorted over all partitions and
+    stored, and the number of rows before each partition."""
     spark = df.sparkSession
-    cols = df.columns
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    full_order = list(order_by) + [F.col(c).asc_nulls_first() for c in cols]
+    full_order = list(order_by) + [F.col(c).asc_nulls_first() for c in df.columns]
 
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_COPIES))
     ordered = distinct_rows.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     fixed = checkpointed(ordered)
 
-    sizes = (
-        fixed.select(F.spark_partition_id().alias(_PID), _COPIES)
-        .groupBy(_PID)
-        .agg(F.sum(_COPIES).alias("rows"))
-        .collect()
-    )
+    sizes = fixed.select(F.spark_partition_id().alias(_PID), _COPIES).groupBy(_PID).agg(F.sum(_COPIES).alias("rows")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r[_PID]):
         offsets.append((int(row[_PID]), running))
         running += int(row["rows"])
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, {_OFFSET} long")
+    return fixed, spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, {_OFFSET} long")
+
+
+def _numbered_copies(df: DataFrame, order_by: Sequence[Column], name: str, partitions: int | None) -> DataFrame:
+    """Every row of ``df`` (copies expanded again) with its 1-based position
+    ``name`` in the total order, plus the bookkeeping columns of its copy group."""
+    cols = df.columns
+    fixed, offset_df = _ordered_rows(df, order_by, partitions)
 
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(_COPIES) - 1) / CHUNK_ROWS).cast("long"))
     in_chunk = F.least(F.lit(CHUNK_ROWS).cast("long"), F.col(_COPIES) - F.col(_CHUNK) * CHUNK_ROWS)
@@ -105,6 +106,8 @@ def first_positions(
     For a one-column ``df`` sorted best-first, the position is the competition
     rank: 1 plus the number of rows strictly ahead.
     """
-    numbered = _numbered_copies(df, order_by, name, partitions)
-    first = numbered.where((F.col(_CHUNK) == 0) & (F.col(_SEQ) == 1))
-    return first.select(*df.columns, name, F.col(_COPIES).alias(copies))
+    fixed, offsets = _ordered_rows(df, order_by, partitions)
+    placed = fixed.withColumn(_PID, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
+    before = F.sum(_COPIES).over(Window.partitionBy(_PID).orderBy(_POS)) - F.col(_COPIES)
+    return placed.withColumn(_SEQ, before).join(F.broadcast(offsets), _PID).select(
+        *df.columns, (F.col(_OFFSET) + F.col(_SEQ) + 1).alias(name), F.col(_COPIES).alias(copies))

@@ -10,6 +10,7 @@ run skips the tables it already committed.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -130,9 +131,12 @@ def load_bronze_tables(warehouse: Warehouse, source: Bronze, run_id: str) -> lis
 def load_silver(warehouse: Warehouse, bronze: Bronze, run_id: str, as_of=None, loaded_at: dt.datetime | None = None) -> list[LoadResult]:
     """Write the six silver tables, each replacing only its own contents.
 
-    All rows of one run carry the same load stamp.
+    All rows of one run carry the same load stamp, also if the run was stopped and
+    then resumed.
     """
-    stamp = loaded_at or dt.datetime.now().replace(microsecond=0)
+    done = next((c for t in SILVER_TABLES if (c := warehouse.committed("silver", t, run_id)) and c["rows"]), None)
+    first = warehouse.spark.read.parquet(done["path"]).select("dwh_create_date").first() if done else None
+    stamp = loaded_at or (first[0] if first else dt.datetime.now().replace(microsecond=0))
     silver = Silver(bronze, as_of=as_of, loaded_at=stamp)
     return [warehouse.load(getattr(silver, attr), "silver", table, run_id) for table, attr in SILVER_TABLES.items()]
 
@@ -143,16 +147,29 @@ def publish_gold(warehouse: Warehouse, run_id: str, as_of=None) -> list[LoadResu
     """Materialise the dimensions and the fact from the stored silver tables and
     publish them as views named ``dim_customers``, ``dim_products`` and ``fact_sales``.
 
-    The fact is built from the stored dimensions, so its keys join to them.
+    The fact is built from the dimensions as written, so its keys join to them, and
+    all three become current at once.
     """
     gold = Gold(StoredSilver(warehouse, as_of))
-    results = [
-        warehouse.load(gold.dim_customers, "gold", "dim_customers", run_id),
-        warehouse.load(gold.dim_products, "gold", "dim_products", run_id),
-    ]
     stored = Gold(StoredSilver(warehouse, as_of))
-    stored._dims = {"c": warehouse.table("gold", "dim_customers"), "p": warehouse.table("gold", "dim_products")}
-    results.append(warehouse.load(stored.fact_sales, "gold", "fact_sales", run_id))
+    results, staged = [], []
+    for name in GOLD_DATASETS:
+        started = time.monotonic()
+        try:
+            if done := warehouse.committed("gold", name, run_id):
+                rows = done["rows"]
+            else:
+                staged.append(warehouse.stage(getattr(stored if name == "fact_sales" else gold, name), "gold", name, run_id))
+                rows = staged[-1].rows
+                if name != "fact_sales":
+                    stored._dims["c" if name == "dim_customers" else "p"] = warehouse.spark.read.parquet(staged[-1].path)
+        except Exception as exc:
+            warehouse.record(run_id, [LoadResult("gold", name, "failed", None, time.monotonic() - started, f"{type(exc).__name__}: {exc}")])
+            raise
+        results.append(LoadResult("gold", name, "ok", rows, time.monotonic() - started, None))
+    if staged:
+        warehouse.commit(run_id, *staged)
+    warehouse.record(run_id, results)
     for name in GOLD_DATASETS:
         warehouse.publish("gold", name)
     return results
@@ -184,9 +201,8 @@ def upsert_customers(warehouse: Warehouse, batch: DataFrame, run_id: str) -> dic
     """
     raw = batch.select(*CRM_CUST_INFO.fieldNames()).where(F.col("cst_id").isNotNull()).withColumn("bucket", customer_bucket())
     touched = [r["bucket"] for r in raw.select("bucket").distinct().collect()]
-    stored = warehouse.partitioned_table("silver", "customer_versions", "bucket", CRM_CUST_INFO)
-    current = stored.where(F.col("bucket").isin(touched))
-    merged = latest_per_key(current.unionByName(raw), ["cst_id"], customer_order())
+    current = warehouse.partitioned_table("silver", "customer_versions", "bucket", CRM_CUST_INFO, touched)
+    merged = latest_per_key(current.unionByName(raw), ["cst_id"], customer_order()).repartition("bucket")
     return warehouse.write_partitions(merged, "silver", "customer_versions", run_id, "bucket")
 
 
@@ -209,8 +225,8 @@ def load_sales_batch(warehouse: Warehouse, batch: DataFrame, batch_name: str, ru
     """Cleanse one sales extract and store it as batch ``batch_name``, replacing
     any earlier load of that batch and leaving other batches untouched."""
     rows = batch.select(*cleansed_sales_columns()).withColumn("batch", F.lit(batch_name))
-    counts = warehouse.write_partitions(rows, "silver", "sales_batches", run_id, "batch")
-    return counts.get(batch_name, 0)
+    counts = warehouse.write_partitions(rows, "silver", "sales_batches", run_id, "batch", [batch_name])
+    return counts[batch_name]
 
 
 def stored_sales_batches(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,9 @@
 """Layered warehouse storage: versioned Parquet tables with an append-only commit log.
 
-Each load writes a table to a fresh folder ``<root>/<layer>/<table>/run=<run_id>``
-and only then appends a row to the commit log ``<root>/_commits``.  Readers
+Each attempt to load a table writes to a folder of its own under
+``<root>/<layer>/<table>`` and only then adds an entry to the commit log
+``<root>/_commits``.  Every log entry is a folder of its own too, so jobs that
+overlap never touch each other's entries.  Readers
 resolve a table through the log, so they never see a half-written table, a
 stopped run leaves the previous version current, and nothing is ever deleted
 (old versions stay until an operator expires them).  The load audit is an
@@ -13,8 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
-import traceback
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,6 +53,21 @@ def default_root(spark: SparkSession, source_dir: str) -> str:
     return f"{base}/starhouse/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}"
 
 
+def utc_now() -> dt.datetime:
+    """The time versions are ordered by; it never goes back as local clocks do."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+@dataclass
+class StagedTable:
+    """A written version of a table that isn't committed yet."""
+
+    layer: str
+    table_name: str
+    path: str
+    rows: int
+
+
 @dataclass
 class LoadResult:
     layer: str
@@ -71,7 +88,7 @@ class Warehouse:
     # --- commit log ---------------------------------------------------------
     def _log(self, name: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.root}/{name}")
         except Exception as exc:  # the log does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
@@ -85,7 +102,10 @@ class Warehouse:
         return self._log("_audit", AUDIT_SCHEMA)
 
     def _append(self, name: str, rows: list[tuple], schema: T.StructType) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{self.root}/{name}/entry={uuid.uuid4().hex}")
+
+    def _attempt(self, layer: str, table: str, run_id: str) -> str:
+        return f"{self.root}/{layer}/{table}/run={run_id}/attempt={uuid.uuid4().hex[:12]}"
 
     def current(self, layer: str, table: str) -> dict | None:
         """The latest committed version of a whole table, or None."""
@@ -123,49 +143,60 @@ class Warehouse:
             raise LookupError(f"{layer}.{table} has no committed version under {self.root}")
         return self.spark.read.parquet(cur["path"])
 
-    def partitioned_table(self, layer: str, table: str, part_col: str, schema: T.StructType) -> DataFrame:
-        """Read the current version of every partition, with the partition value as ``part_col``.
+    def partitioned_table(self, layer: str, table: str, part_col: str, schema: T.StructType,
+                          parts: Collection[str] | None = None) -> DataFrame:
+        """Read the current version of every partition, or of ``parts`` only, with the partition value as ``part_col``.
 
-        All current partition folders are read as one relation; the partition
-        value is taken from each file's folder name.
+        The partition folders are read as one relation; folders are named by the
+        value's bytes in hex, so any value can name a partition.
         """
-        paths = [p["path"] for p in self.current_parts(layer, table) if p["rows"]]
+        paths = [p["path"] for p in self.current_parts(layer, table) if p["rows"] and (parts is None or p["part"] in parts)]
         if not paths:
             return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(part_col, T.StringType())]))
         df = self.spark.read.schema(schema).parquet(*paths)
-        value = F.regexp_extract(F.input_file_name(), f"/{part_col}=([^/]+)/", 1)
-        return df.withColumn(part_col, F.url_decode(value))
+        value = F.regexp_extract(F.input_file_name(), f"/{part_col}=x([^/]*)/", 1)
+        return df.withColumn(part_col, F.decode(F.unhex(value), "UTF-8"))
 
-    def write_partitions(self, df: DataFrame, layer: str, table: str, run_id: str, part_col: str) -> dict[str, int]:
-        """Write new versions of the partitions present in ``df`` and commit each.
+    def write_partitions(self, df: DataFrame, layer: str, table: str, run_id: str, part_col: str,
+                         replaced: Collection[str] = ()) -> dict[str, int]:
+        """Write new versions of the partitions present in ``df`` and commit all of them at once.
 
-        Partitions absent from ``df`` keep their current version untouched.
+        Partitions named in ``replaced`` get a new version even if ``df`` has no
+        rows for them; all others keep their current version untouched.
         """
-        path = f"{self.root}/{layer}/{table}/run={run_id}"
-        df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
-        counts = {
-            str(r[part_col]): int(r["rows"])
-            for r in self.spark.read.schema(df.schema).parquet(path).groupBy(part_col).agg(F.count(F.lit(1)).alias("rows")).collect()
-        }
-        now = dt.datetime.now()
-        rows = [(layer, table, run_id, f"{path}/{part_col}={p}", n, now, p) for p, n in counts.items()]
+        path = self._attempt(layer, table, run_id)
+        folder = F.concat(F.lit("x"), F.hex(F.encode(F.col(part_col).cast("string"), "UTF-8")))
+        keyed = df.withColumn(part_col, folder)
+        keyed.write.partitionBy(part_col).parquet(path)
+        written = self.spark.read.schema(keyed.schema).parquet(path).groupBy(part_col).agg(F.count(F.lit(1)).alias("rows")).collect()
+        counts = dict.fromkeys(replaced, 0) | {bytes.fromhex(r[part_col][1:]).decode(): int(r["rows"]) for r in written}
+        now = utc_now()
+        rows = [(layer, table, run_id, f"{path}/{part_col}=x{p.encode().hex().upper()}", n, now, p) for p, n in counts.items()]
         if rows:
             self._append("_commits", rows, COMMIT_SCHEMA)
         return counts
 
-    def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> int:
-        """Write a new version of a table and commit it; returns the row count.
+    def stage(self, df: DataFrame, layer: str, table: str, run_id: str) -> StagedTable:
+        """Write a new version of a table that no reader sees before it is committed.
 
-        The folder is new for every run, so an interrupted write never touches
-        the version readers use; the commit row is appended only after Spark
-        has committed every file.
+        The folder is new for every attempt, so neither an interrupted write nor
+        its repetition touches the version readers use.
         """
-        path = f"{self.root}/{layer}/{table}/run={run_id}"
-        obs = Observation(f"{layer}_{table}_{run_id}".replace("-", "_"))
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get["rows"])
-        self._append("_commits", [(layer, table, run_id, path, rows, dt.datetime.now(), None)], COMMIT_SCHEMA)
-        return rows
+        path = self._attempt(layer, table, run_id)
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return StagedTable(layer, table, path, int(obs.get["rows"]))
+
+    def commit(self, run_id: str, *tables: StagedTable) -> None:
+        """Make staged tables current, all of them or none: they share one log entry."""
+        now = utc_now()
+        self._append("_commits", [(t.layer, t.table_name, run_id, t.path, t.rows, now, None) for t in tables], COMMIT_SCHEMA)
+
+    def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> int:
+        """Write a new version of a table and commit it; returns the row count."""
+        staged = self.stage(df, layer, table, run_id)
+        self.commit(run_id, staged)
+        return staged.rows
 
     def load(self, df: DataFrame, layer: str, table: str, run_id: str, reuse_committed: bool = True) -> LoadResult:
         """Write one table as a step of a run, timing it and appending an audit row.
@@ -179,7 +210,7 @@ class Warehouse:
             rows = done["rows"] if done else self.write(df, layer, table, run_id)
         except Exception as exc:
             result = LoadResult(layer, table, "failed", None, time.monotonic() - started,
-                                f"{type(exc).__name__}: {exc}".strip()[:2000])
+                                f"{type(exc).__name__}: {exc}".strip())
             self.record(run_id, [result])
             raise
         result = LoadResult(layer, table, "ok", rows, time.monotonic() - started, None)
@@ -221,5 +252,3 @@ class Warehouse:
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
-def format_error(exc: BaseException) -> str:
-    return "".join(traceback.format_exception_only(type(exc), exc)).strip()

@@ -185,3 +185,48 @@ def test_csv_load_twice_leaves_same_bronze(spark, sf0001, scratch):
     for t in BRONZE_TABLES:
         assert _rows(wh.table("bronze", t)) == tables[t]
         assert len(tables[t]) == Bronze(spark, sf0001).table(t).count()
+
+
+def test_overlapping_jobs_lose_no_log_entry(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    wh = Warehouse(spark, scratch)
+    load = lambda i: wh.load(spark.range(i), "bronze", f"t{i}", f"run{i}")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(load, range(1, 13)))
+    assert wh.audit().count() == wh.commits().count() == 12
+    assert [wh.table("bronze", f"t{i}").count() for i in range(1, 13)] == list(range(1, 13))
+
+
+def test_run_stopped_before_its_commit_writes_the_table_again(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "commit", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped for the test")))
+        with pytest.raises(RuntimeError):
+            wh.load(spark.range(3), "bronze", "t", "run")
+    assert wh.current("bronze", "t") is None
+    assert wh.load(spark.range(3), "bronze", "t", "run").rows_written == wh.table("bronze", "t").count() == 3
+
+
+def test_emptied_batch_with_an_odd_name_replaces_its_rows(spark, sf0001, scratch):
+    wh, sales = Warehouse(spark, scratch), Bronze(spark, sf0001).sales.limit(5)
+    for name in ("2026/01: a b%", "other"):
+        assert jobs.load_sales_batch(wh, sales, name, new_run_id()) == 5
+    assert {r["batch"] for r in jobs.stored_sales_batches(wh).collect()} == {"2026/01: a b%", "other"}
+    assert jobs.load_sales_batch(wh, sales.limit(0), "2026/01: a b%", new_run_id()) == 0
+    assert [r["batch"] for r in jobs.stored_sales_batches(wh).collect()] == ["other"] * 5
+
+
+def test_gold_tables_become_current_together(spark, sf0001, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    jobs.load_silver(wh, Bronze(spark, sf0001), "run")
+    original = Warehouse.stage
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "stage", lambda self, df, layer, table, run: (
+            original(self, df, layer, table, run) if table != "fact_sales" else (_ for _ in ()).throw(RuntimeError("stopped for the test"))))
+        with pytest.raises(RuntimeError):
+            jobs.publish_gold(wh, "run")
+    assert all(wh.current("gold", name) is None for name in jobs.GOLD_DATASETS)
+    assert len(jobs.publish_gold(wh, "run")) == 3
+    fact, customers = wh.table("gold", "fact_sales"), wh.table("gold", "dim_customers")
+    assert fact.where("customer_key IS NOT NULL").join(customers, "customer_key", "left_anti").count() == 0
