@@ -18,27 +18,35 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across a space or line break, so the
     ids of a text are those of its words in turn.  Words repeat, so each is
-    encoded once and remembered until ``max_words`` words or ``max_chars``
-    characters are held; the memory then starts afresh, which changes no result.
+    encoded once and remembered.  With ``max_words`` words or ``max_chars``
+    characters the memory turns old and a new one begins; words met again move
+    over, the others go when the new one is full.  That changes no result.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000, max_chars: int = 16_000_000):
+    def __init__(self, path: str, max_words: int = 300_000, max_chars: int = 8_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words, self.max_chars = max_words, max_chars
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.chars = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.max_words or self.chars > self.max_chars:
-            self.known, self.chars = {}, 0
+            self.known, self.older, self.chars = {}, self.known, 0
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-            self.chars += len(word)
+        unknown = set().union(*split).difference(self.known)
+        self.known.update((word, self.older[word]) for word in unknown.intersection(self.older))
+        new = list(unknown.difference(self.older))
+        # One call for all new words; each takes the tokens that start between it and the next.
+        encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+        ids = np.array(encoding.ids, dtype="<u4").tobytes()
+        begins = np.cumsum([0, *(len(word) + 1 for word in new)])
+        cuts = (4 * np.searchsorted([start for start, _ in encoding.offsets], begins)).tolist()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(new, cuts, cuts[1:], strict=False))
+        self.chars += int(begins[-1])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
