@@ -13,8 +13,7 @@ import datetime as dt
 import time
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,26 +84,37 @@ def ingest_table(
 ) -> tuple[int, DataFrame]:
     """Load one CSV extract by position into its bronze table.
 
-    Every field of every line is parsed once (the parsed lines are persisted)
-    before lines are split into accepted rows and rejects.  Rejects go to a
-    quarantine table with their file and reason; more than ``max_errors``
-    rejects fail the load.  Returns the rows loaded and the rejected lines.
+    One pass parses every field of every line, stores the accepted rows and counts
+    the rejects.  Only an extract that has rejects is read again, to keep them in
+    a quarantine table with their file and reason; more than ``max_errors`` of them
+    fail the load, and the table keeps its earlier contents.  Returns the rows
+    loaded and the rejected lines.
     """
     schema = BRONZE_SCHEMAS[table]
-    parsed = parse_lines(read_lines(warehouse.spark, path), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(read_lines(warehouse.spark, path), schema)
+    none_rejected = split_good_and_bad(parsed, schema).rejected.limit(0)
+    started = time.monotonic()
     try:
-        parts = split_good_and_bad(parsed, schema)
-        rejected = parts.rejected.count()
-        if rejected:
-            warehouse.quarantine(parts.rejected, table, run_id)
-        if max_errors is not None and rejected > max_errors:
-            err = TooManyRejects(f"{table}: {rejected} rejected lines (limit {max_errors})")
-            warehouse.record(run_id, [LoadResult("bronze", table, "failed", None, 0.0, str(err))])
-            raise err
-        result = warehouse.load(parts.accepted, "bronze", table, run_id)
-    finally:
-        parsed.unpersist()
-    return int(result.rows_written), warehouse.table("quarantine", table) if rejected else parts.rejected.limit(0)
+        if done := warehouse.committed("bronze", table, run_id):
+            rows, kept = done["rows"], warehouse.committed("quarantine", table, run_id)
+            rejected = warehouse.spark.read.parquet(kept["path"]) if kept else none_rejected
+        else:
+            seen = Observation()
+            counted = parsed.observe(seen, F.count("reason").alias("rejected"))
+            staged = warehouse.stage(split_good_and_bad(counted, schema).accepted, "bronze", table, run_id)
+            rows, bad, rejected = staged.rows, int(seen.get["rejected"]), none_rejected
+            if bad:
+                warehouse.quarantine(split_good_and_bad(parsed, schema).rejected, table, run_id)
+                rejected = warehouse.table("quarantine", table)
+            if max_errors is not None and bad > max_errors:
+                raise TooManyRejects(f"{table}: {bad} rejected lines (limit {max_errors})")
+            warehouse.commit(run_id, staged)
+    except Exception as exc:
+        seconds = time.monotonic() - started
+        warehouse.record(run_id, [LoadResult("bronze", table, "failed", None, seconds, f"{type(exc).__name__}: {exc}")])
+        raise
+    warehouse.record(run_id, [LoadResult("bronze", table, "ok", rows, time.monotonic() - started, None)])
+    return rows, rejected
 
 
 def load_bronze_csv(

@@ -1,42 +1,61 @@
 """CSV ingestion by position with a quarantine for malformed lines.
 
 Extract files carry a header line, comma separators, no quoting and an empty
-field for null.  Lines are read whole (the header line of every file is
-skipped whatever its names), split on commas and every field is parsed with
-``try_`` casts before good and bad lines are separated, so a bad value can
-never slip past the check because a column was pruned.  A line is rejected
-with reason ``field_count`` when it has the wrong number of fields, else
-``type`` when a non-empty field does not parse as its column's type.
+field for null.  Lines are read whole as text, blank ones and odd characters
+included (the header line of every file is skipped whatever its names), split
+on commas and every field is parsed with ``try_`` casts before good and bad
+lines are separated, so a bad value can never slip past the check because a
+column was pruned.  A line is rejected with reason ``field_count`` when it has
+the wrong number of fields, else ``type`` when a non-empty field does not parse
+as its column's type.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# A separator that never occurs in extract lines, so each line is one field.
-_WHOLE_LINE = "\u0001"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw data lines of every CSV file under ``path`` (headers skipped), with their file."""
-    raw = (
-        spark.read.schema("line string")
-        .option("header", True)
-        .option("sep", _WHOLE_LINE)
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+def _without_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of every block that starts a file."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        file, start = batch["source_file"], batch["block_start"]
+        moved = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(start[1:], start[:-1]))
+        first = pa.array([(file[0].as_py(), start[0].as_py()) != last])
+        header = pc.and_(pa.concat_arrays([first, moved]), pc.equal(start, 0))
+        last = file[-1].as_py(), start[-1].as_py()
+        yield batch.filter(pc.invert(header)).select(["raw_line", "source_file"])
+
+
+def data_lines(text: DataFrame) -> DataFrame:
+    """Exact data lines of text files, read as a table or a stream, with their file.
+
+    Spark's text reader keeps every line but knows no headers, and only the order
+    of lines within a task tells which one opens a file; hence the pass over Arrow
+    batches.
+    """
+    lines = text.select(
+        F.col("value").alias("raw_line"), F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
-    return raw.select(F.coalesce(F.col("line"), F.lit("")).alias("raw_line"), F.input_file_name().alias("source_file"))
+    return lines.mapInArrow(_without_headers, "raw_line string, source_file string")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of every CSV file under ``path`` (headers skipped), with their file."""
+    return data_lines(spark.read.text(path))
 
 
 @dataclass

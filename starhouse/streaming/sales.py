@@ -25,25 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 from starhouse.plans.jobs import stored_customers, upsert_customers
 from starhouse.plans.silver import cleansed_sales_columns
 from starhouse.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS
-from starhouse.sources.csv_ingest import parse_lines, split_good_and_bad
+from starhouse.sources.csv_ingest import data_lines, parse_lines, split_good_and_bad
 from starhouse.sources.warehouse import Warehouse
 
-_WHOLE_LINE = "\u0001"
-
 
 def sales_csv_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw lines of sales CSV files as they land (header lines skipped)."""
-    reader = (
-        spark.readStream.schema("line string")
-        .option("header", True)
-        .option("sep", _WHOLE_LINE)
-        .option("quote", "")
-        .option("escape", "")
-    )
+    """Data lines of sales CSV files as they land (header lines skipped)."""
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.csv(landing_dir)
-    return raw.select(F.coalesce(F.col("line"), F.lit("")).alias("raw_line"), F.input_file_name().alias("source_file"))
+    return data_lines(reader.text(landing_dir))
 
 
 def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:

@@ -230,3 +230,31 @@ def test_gold_tables_become_current_together(spark, sf0001, scratch, monkeypatch
     assert len(jobs.publish_gold(wh, "run")) == 3
     fact, customers = wh.table("gold", "fact_sales"), wh.table("gold", "dim_customers")
     assert fact.where("customer_key IS NOT NULL").join(customers, "customer_key", "left_anti").count() == 0
+
+
+def test_every_data_line_is_accepted_or_rejected_with_its_exact_text(spark, scratch):
+    """Blank lines, control characters and repeated headers, made up for the test, over many small blocks."""
+    import os
+    header = "cid,cntry"
+    files = {
+        "a.csv": ["AW-1,DE", "", "   ", "AW\u00012,US", "x,y,\u0001z", header],
+        "b.csv": [f"AW-{n},FR" for n in range(300)],
+        "c.csv": [],
+    }
+    os.makedirs(f"{scratch}/in")
+    for name, lines in files.items():
+        with open(f"{scratch}/in/{name}", "w") as out:
+            out.write("\n".join([header, *lines]) + "\n")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows, rejected = jobs.ingest_table(wh, "erp_loc_a101", f"{scratch}/in", "run", max_errors=3)
+        again, kept = jobs.ingest_table(wh, "erp_loc_a101", f"{scratch}/in", "run", max_errors=3)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    bad = ["", "   ", "x,y,\u0001z"]
+    assert sorted(r["raw_line"] for r in rejected.collect()) == sorted(r["raw_line"] for r in kept.collect()) == sorted(bad)
+    good = [tuple(line.split(",")) for lines in files.values() for line in lines if line not in bad]
+    assert sorted(map(tuple, wh.table("bronze", "erp_loc_a101").collect())) == sorted(good)
+    assert rows == again == len(good)
