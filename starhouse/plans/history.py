@@ -1,4 +1,4 @@
-"""Customer version history: type 2 ranges, version listings, and gap-free
+"""Customer and product version history: type 2 ranges, version listings, and gap-free
 row keys over the sales lines."""
 
 from __future__ import annotations
@@ -8,11 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.cleanse import fold_key
 from starhouse.operators.history import latest_per_key, ranked_versions, validity_ranges
 from starhouse.operators.joins import left_lookup
 from starhouse.operators.surrogate import assign_row_keys
 from starhouse.plans.gold import gold_from
-from starhouse.plans.silver import CUSTOMER_TIE_COLS, cleansed_customer_columns, customer_order, silver_from
+from starhouse.plans.silver import (
+    CUSTOMER_TIE_COLS,
+    cleansed_customer_columns,
+    cleansed_product_columns,
+    customer_order,
+    silver_from,
+)
 from starhouse.sources.tables import Bronze
 
 SALES_KEY_ORDER = [
@@ -38,6 +45,32 @@ def customer_history_dim(crm_cust_info: DataFrame) -> DataFrame:
     )
 
 
+def product_version_history_dim(crm_prd_info: DataFrame, erp_px_cat_g1v2: DataFrame) -> DataFrame:
+    """One row per product and start date, valid until the day before the product's next version.
+
+    A product is its number, whatever its category, so its history goes on when
+    it moves to another category.  Of several versions with one start date the
+    latest, then the one with the largest id, counts; a category id listed several
+    times gives its smallest row.
+    """
+    dated = crm_prd_info.where("prd_key IS NOT NULL AND prd_start_dt IS NOT NULL")
+    raw = [F.col(c).alias("__" + c) for c in crm_prd_info.columns]
+    rows = dated.select(*cleansed_product_columns(), *raw).withColumn("__product", fold_key("prd_key"))
+    order = [F.col("__prd_start_dt").desc(), F.col("__prd_id").desc_nulls_last()]
+    order += [F.col("__" + c).asc_nulls_first() for c in ("prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
+    ranged = validity_ranges(latest_per_key(rows, ["__product", "prd_start_dt"], order), "__product", "prd_start_dt")
+    categories = (
+        erp_px_cat_g1v2.where("id IS NOT NULL").groupBy(fold_key("id").alias("__category"))
+        .agg(F.min(F.struct("cat", "subcat", "maintenace")).alias("__found"))
+    )
+    return left_lookup(ranged, categories, fold_key("cat_id"), F.col("__category")).select(
+        F.col("prd_key").alias("product_number"), F.col("prd_id").alias("product_id"), F.col("prd_nm").alias("product_name"),
+        F.col("cat_id").alias("category_id"), F.col("__found.cat").alias("category"), F.col("__found.subcat").alias("subcategory"),
+        F.col("__found.maintenace").alias("maintenance"), F.col("prd_cost").alias("cost"), F.col("prd_line").alias("product_line"),
+        "valid_from", "valid_to", "is_current",
+    )
+
+
 def customer_version_history(crm_cust_info: DataFrame, ids: Sequence[int] | None = None) -> DataFrame:
     """Every recorded version per customer id, ranked as the silver layer ranks them."""
     rows = crm_cust_info.where(F.col("cst_id").isNotNull())
@@ -72,6 +105,11 @@ def build_customer_version_history(spark: SparkSession, source_dir: str, ids: Se
     return customer_version_history(Bronze(spark, source_dir).customers, ids)
 
 
+def build_product_version_history_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = Bronze(spark, source_dir)
+    return product_version_history_dim(bronze.products, bronze.categories)
+
+
 def build_surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_row_keys(silver_from(spark, source_dir).sales)
 
@@ -98,6 +136,29 @@ SELECT *, valid_to IS NULL AS is_current FROM (
         FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) t
   WHERE rn = 1) r
 """
+PRODUCT_VERSION_HISTORY_DIM_SQL = """
+SELECT prd_key AS product_number, prd_id AS product_id, prd_nm AS product_name, cat_id AS category_id, category, subcategory,
+       maintenance, cost, product_line, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM (
+  SELECT *, CAST(lead(valid_from) OVER (PARTITION BY upper(rtrim(prd_key, ' ')) ORDER BY valid_from) - 1 AS DATE) AS valid_to
+  FROM (
+    SELECT prd_id, prd_nm, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS prd_key,
+           coalesce(prd_cost, 0) AS cost,
+           CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales'
+                WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS product_line,
+           CAST(prd_start_dt AS DATE) AS valid_from,
+           row_number() OVER (
+             PARTITION BY upper(rtrim(substr(prd_key, 7), ' ')), CAST(prd_start_dt AS DATE)
+             ORDER BY prd_start_dt DESC, prd_id DESC NULLS LAST, prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
+                      prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST) AS rn
+    FROM crm_prd_info WHERE prd_key IS NOT NULL AND prd_start_dt IS NOT NULL) v
+  WHERE rn = 1) r
+LEFT JOIN (
+  SELECT upper(rtrim(id, ' ')) AS category_key, cat AS category, subcat AS subcategory, maintenace AS maintenance,
+         row_number() OVER (PARTITION BY upper(rtrim(id, ' '))
+                            ORDER BY cat ASC NULLS FIRST, subcat ASC NULLS FIRST, maintenace ASC NULLS FIRST) AS category_rank
+  FROM erp_px_cat_g1v2) c ON category_key = upper(rtrim(cat_id, ' ')) AND category_rank = 1
+"""
 CUSTOMER_VERSION_HISTORY_SQL = """
 SELECT *, version_rank = 1 AS is_current FROM (
   SELECT *, CAST(row_number() OVER (
@@ -121,6 +182,7 @@ FROM silver_sales s LEFT JOIN dim_customers c ON c.customer_id = s.sls_cust_id
 
 REFERENCE_SQL = {
     "customer_history_dim": CUSTOMER_HISTORY_DIM_SQL,
+    "product_version_history_dim": PRODUCT_VERSION_HISTORY_DIM_SQL,
     "customer_version_history": CUSTOMER_VERSION_HISTORY_SQL,
     "surrogate_key_assignment": SURROGATE_KEY_ASSIGNMENT_SQL,
     "hot_key_sales_join": HOT_KEY_SALES_JOIN_SQL,

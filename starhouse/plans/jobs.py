@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -185,6 +186,55 @@ def publish_gold(warehouse: Warehouse, run_id: str, as_of=None) -> list[LoadResu
     return results
 
 
+def publish_layers(warehouse: Warehouse, recreate: bool = False) -> list[tuple[str, str]]:
+    """Make the current version of every bronze, silver and gold table readable in SQL as ``layer.table``.
+
+    Names that exist are pointed at the new version; with ``recreate`` they are
+    dropped first.  Returns the published names.
+    """
+    names = [(layer, t) for layer in ("bronze", "silver") for t in BRONZE_TABLES] + [("gold", t) for t in GOLD_DATASETS]
+    for layer, table in names:
+        if (current := warehouse.current(layer, table)) is None:
+            raise LookupError(f"{layer}.{table} has no committed version under {warehouse.root}")
+        if recreate:
+            warehouse.unregister(layer, table)
+        warehouse.register(layer, table, current["path"])
+    return names
+
+
+def describe_columns(spark: SparkSession, names: list[tuple[str, str]]) -> DataFrame:
+    """Every column of the named catalog tables with its type and count of non-null values; one scan per table."""
+    described = []
+    for layer, name in names:
+        table = spark.table(f"`{layer}`.`{name}`")
+        columns = [
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(at).alias("position"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"), F.count(f"`{f.name}`").alias("filled"))
+            for at, f in enumerate(table.schema.fields, 1)
+        ]
+        described.append(table.agg(F.array(*columns).alias("columns")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, described)
+
+
+def summarize_runs(audit: DataFrame) -> DataFrame:
+    """Outcome, rows and elapsed time of each layer's load per run.
+
+    A table loaded again when a stopped run was resumed counts once, with its last
+    outcome; the time runs from the first load's start to the last one's end.
+    """
+    end = F.unix_micros("finished_at") / 1e6
+    loads = audit.groupBy("run_id", "layer", "table_name").agg(
+        F.max_by(F.struct("status", "rows_written"), "finished_at").alias("last"),
+        F.min(end - F.col("seconds")).alias("start"), F.max(end).alias("end"), F.max("seconds").alias("longest"))
+    failed = F.count_if(F.col("last.status") != "ok")
+    return loads.groupBy("run_id", "layer").agg(
+        F.when((failed == 0) & (F.count("*") == len(BRONZE_TABLES)), "ok").otherwise("failed").alias("status"),
+        F.count_if(F.col("last.status") == "ok").alias("tables_ok"), failed.alias("tables_failed"),
+        F.coalesce(F.sum("last.rows_written"), F.lit(0).cast("long")).alias("rows_written"),
+        F.greatest(F.max("end") - F.min("start"), F.max("longest")).alias("seconds"))
+
+
 def refresh_warehouse(warehouse: Warehouse, source: Bronze, run_id: str | None = None, as_of=None) -> tuple[str, list[LoadResult]]:
     """Bronze, then silver, then gold.  Passing the ``run_id`` of a stopped run
     resumes it: tables that run already committed are not written again."""
@@ -282,4 +332,23 @@ def build_load_audit(spark: SparkSession, source_dir: str, root: str | None = No
     """Run one refresh and return its bronze and silver audit rows."""
     wh = Warehouse(spark, root or default_root(spark, source_dir))
     run_id, _ = refresh_warehouse(wh, Bronze(spark, source_dir), None, as_of)
-    return wh.audit().where((F.col("run_id") == run_id) & F.col("layer").isin("bronze", "silver"))
+    return run_audit(wh, run_id).drop("finished_at")
+
+
+def run_audit(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """The audit rows of one run's bronze and silver loads."""
+    return warehouse.audit().where((F.col("run_id") == run_id) & F.col("layer").isin("bronze", "silver"))
+
+
+def build_load_run_summary(spark: SparkSession, source_dir: str, root: str | None = None, as_of=None) -> DataFrame:
+    """Run one refresh and summarise its bronze and silver loads."""
+    wh = Warehouse(spark, root or default_root(spark, source_dir))
+    run_id, _ = refresh_warehouse(wh, Bronze(spark, source_dir), None, as_of)
+    return summarize_runs(run_audit(wh, run_id))
+
+
+def build_publish_layer_tables(spark: SparkSession, source_dir: str, root: str | None = None, as_of=None) -> DataFrame:
+    """Run one refresh, publish all its tables by layer and name, and list their columns."""
+    wh = Warehouse(spark, root or default_root(spark, source_dir))
+    refresh_warehouse(wh, Bronze(spark, source_dir), None, as_of)
+    return describe_columns(spark, publish_layers(wh))

@@ -20,7 +20,7 @@ from starhouse.operators.joins import left_lookup
 from starhouse.operators.ordered import with_neighbours
 from starhouse.operators.surrogate import first_positions
 from starhouse.plans.gold import Gold, gold_from, sales_summary
-from starhouse.plans.silver import silver_from
+from starhouse.plans.silver import cleansed_sales, silver_from
 from starhouse.session import checkpointed
 from starhouse.sources.tables import Bronze
 
@@ -348,6 +348,29 @@ def sales_by_country_month(flat: DataFrame) -> DataFrame:
     )
 
 
+def sales_reconciliation(crm_sales_details: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lines and amounts per month in the raw, cleansed and gold sales, and what changed them.
+
+    Both layers before gold come from one pass over the raw lines; lines without a
+    valid order date share the null month.
+    """
+    cleansed = crm_sales_details.select(
+        month_start(cleansed_sales()["sls_order_dt"]).alias("month"), "sls_sales", cleansed_sales()["sls_sales"].alias("repaired"))
+    none = F.lit(0).cast("long")
+    count, total = F.count(F.lit(1)), lambda c: F.coalesce(F.sum(c), none)
+    before = cleansed.groupBy("month").agg(
+        count.alias("silver_lines"), none.alias("gold_lines"), total("sls_sales").alias("bronze_amount"),
+        total("repaired").alias("silver_amount"), none.alias("gold_amount"))
+    after = fact.groupBy(month_start("order_date").alias("month")).agg(
+        none.alias("silver_lines"), count.alias("gold_lines"), none.alias("bronze_amount"), none.alias("silver_amount"),
+        total("sales_amount").alias("gold_amount"))
+    sums = before.unionByName(after).groupBy("month").agg(*[F.sum(c).alias(c) for c in before.columns[1:]])
+    return sums.select(
+        "month", F.col("silver_lines").alias("bronze_lines"), "silver_lines", "gold_lines", "bronze_amount", "silver_amount",
+        "gold_amount", (F.col("silver_amount") - F.col("bronze_amount")).alias("repair_effect"),
+        (F.col("gold_amount") - F.col("silver_amount")).alias("match_effect"))
+
+
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Monthly sales with a running total and a three-month moving average.
 
@@ -496,6 +519,10 @@ def build_sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFr
     return sales_by_country_month(_gold(spark, source_dir).sales_with((), ["country", "customer_id"]))
 
 
+def build_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_reconciliation(Bronze(spark, source_dir).sales, _gold(spark, source_dir).sales_with())
+
+
 def build_monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_sales_trend(_gold(spark, source_dir).sales_with())
 
@@ -700,7 +727,24 @@ REFERENCE_VIEWS = {
     "order_totals": ORDER_TOTALS_SQL,
     "sales_at_order_version": SALES_AT_ORDER_VERSION_SQL,
 }
+SALES_RECONCILIATION_SQL = """
+WITH bronze AS (
+  SELECT CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
+              THEN CAST(date_trunc('month', try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d')) AS DATE) END AS month,
+         count(*) AS n, coalesce(sum(sls_sales), 0) AS amount FROM crm_sales_details GROUP BY 1),
+silver AS (
+  SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, count(*) AS n, coalesce(sum(sls_sales), 0) AS amount
+  FROM silver_sales GROUP BY 1),
+gold AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n, coalesce(sum(sales_amount), 0) AS amount
+  FROM fact_sales GROUP BY 1)
+SELECT s.month, b.n AS bronze_lines, s.n AS silver_lines, g.n AS gold_lines, CAST(b.amount AS BIGINT) AS bronze_amount,
+       CAST(s.amount AS BIGINT) AS silver_amount, CAST(g.amount AS BIGINT) AS gold_amount,
+       CAST(s.amount - b.amount AS BIGINT) AS repair_effect, CAST(g.amount - s.amount AS BIGINT) AS match_effect
+FROM silver s JOIN bronze b ON b.month IS NOT DISTINCT FROM s.month JOIN gold g ON g.month IS NOT DISTINCT FROM s.month
+"""
 REFERENCE_SQL = {
+    "sales_reconciliation": SALES_RECONCILIATION_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "new_vs_returning_customers": NEW_VS_RETURNING_CUSTOMERS_SQL,
     "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,

@@ -75,13 +75,9 @@ def product_version_key(prd_key: str = "prd_key") -> Column:
     return fold_key(prd_key)
 
 
-def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
-    """Every product version with split key, default cost, decoded line and rebuilt end date.
-
-    The end date is derived from the raw key before the key is split.
-    """
-    with_end = derive_end_date(crm_prd_info, product_version_key(), "prd_start_dt", PRODUCT_TIE_COLS, "__end")
-    return with_end.select(
+def cleansed_product_columns() -> list[Column]:
+    """The silver product columns that need only their own row: all but the end date."""
+    return [
         F.col("prd_id"),
         category_id_of("prd_key").alias("cat_id"),
         product_number_of("prd_key").alias("prd_key"),
@@ -89,6 +85,17 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | Column | N
         F.coalesce(F.col("prd_cost"), F.lit(0).cast("long")).alias("prd_cost"),
         decode_code("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+    ]
+
+
+def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
+    """Every product version with split key, default cost, decoded line and rebuilt end date.
+
+    The end date is derived from the raw key before the key is split.
+    """
+    with_end = derive_end_date(crm_prd_info, product_version_key(), "prd_start_dt", PRODUCT_TIE_COLS, "__end")
+    return with_end.select(
+        *cleansed_product_columns(),
         F.col("__end").alias("prd_end_dt"),
         load_time(loaded_at).alias(STAMP),
     )

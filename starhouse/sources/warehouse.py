@@ -40,6 +40,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("rows_written", T.LongType()),
     T.StructField("seconds", T.DoubleType()),
     T.StructField("error", T.StringType()),
+    T.StructField("finished_at", T.TimestampType()),
 ])
 
 
@@ -218,7 +219,8 @@ class Warehouse:
         return result
 
     def record(self, run_id: str, results: list[LoadResult]) -> None:
-        rows = [(run_id, r.layer, r.table_name, r.status, r.rows_written, float(r.seconds), r.error) for r in results]
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(run_id, r.layer, r.table_name, r.status, r.rows_written, float(r.seconds), r.error, now) for r in results]
         self._append("_audit", rows, AUDIT_SCHEMA)
 
     def quarantine(self, df: DataFrame, table: str, run_id: str) -> int:
@@ -240,6 +242,12 @@ class Warehouse:
         df.createOrReplaceTempView(view_name or table)
         return df
 
+    def unregister(self, layer: str, table: str) -> None:
+        """Remove the catalog entry ``<layer>.<table>``; the files stay, as does a table that others created as managed."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(f"{layer}.{table}") and catalog.getTable(f"{layer}.{table}").tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE `{layer}`.`{table}`")
+
     def register(self, layer: str, table: str, path: str) -> None:
         """Create or repoint the catalog table ``<layer>.<table>`` at ``path``."""
         spark = self.spark
@@ -250,5 +258,3 @@ class Warehouse:
             spark.catalog.refreshTable(f"{layer}.{table}")
         else:
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-
-

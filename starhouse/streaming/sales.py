@@ -20,9 +20,11 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.plans.jobs import stored_customers, upsert_customers
+from starhouse.plans.reports import order_totals
 from starhouse.plans.silver import cleansed_sales_columns
 from starhouse.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS
 from starhouse.sources.csv_ingest import data_lines, parse_lines, split_good_and_bad
@@ -122,6 +124,42 @@ def daily_sales_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("gold", "daily_sales")
 
 
+# ----- order totals -------------------------------------------------------
+
+ORDER_TOTALS_SCHEMA = T.StructType([
+    T.StructField("order_number", T.StringType()), T.StructField("lines", T.LongType()),
+    T.StructField("quantity", T.LongType()), T.StructField("sales_amount", T.LongType()),
+    T.StructField("customer_id", T.LongType()), T.StructField("order_date", T.DateType()),
+    T.StructField("ship_date", T.DateType()),
+])
+ORDER_BUCKETS = 64
+
+
+def start_order_totals(spark: SparkSession, sales: DataFrame, warehouse: Warehouse, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the ``order_totals`` gold table current.
+
+    There is no watermark: the stream's state holds every order, so a line updates
+    its order however late it arrives.  Each micro-batch puts out the full new
+    totals of the orders it touched, which replace the stored ones; replaying a
+    batch after a stop therefore changes nothing.
+    """
+    def write(updated: DataFrame, batch_id: int) -> None:
+        stored = order_totals_table(warehouse).withColumn("__batch", F.lit(0))
+        rows = stored.unionByName(updated.withColumn("__batch", F.lit(1)))
+        newest = rows.groupBy("order_number").agg(F.max_by(F.struct(*ORDER_TOTALS_SCHEMA.fieldNames()[1:]), "__batch").alias("totals"))
+        bucket = F.pmod(F.xxhash64("order_number"), F.lit(ORDER_BUCKETS)).cast("string")
+        merged = newest.select("order_number", "totals.*", bucket.alias("bucket")).repartition("bucket")
+        run = f"batch-{batch_id}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+        warehouse.write_partitions(merged, "gold", "order_totals", run, "bucket")
+    totals = order_totals(sales.select(*cleansed_sales_columns()))
+    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def order_totals_table(warehouse: Warehouse) -> DataFrame:
+    return warehouse.partitioned_table("gold", "order_totals", "bucket", ORDER_TOTALS_SCHEMA).drop("bucket")
+
+
 # ----- deduplication ------------------------------------------------------
 
 def distinct_lines(sales: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def test_history_matches_reference(spark, sf001, name):
     assert_matches_reference(getattr(history, f"build_{name}")(spark, sf001), sf001, name)
 
 
-@pytest.mark.parametrize("name", ["customer_history_dim", "customer_version_history", "surrogate_key_assignment"])
+@pytest.mark.parametrize("name", ["customer_history_dim", "product_version_history_dim", "customer_version_history", "surrogate_key_assignment"])
 def test_history_on_odd_rows(spark, odd_dir, name):
     assert_matches_reference(getattr(history, f"build_{name}")(spark, odd_dir), odd_dir, name)
 

@@ -258,3 +258,22 @@ def test_every_data_line_is_accepted_or_rejected_with_its_exact_text(spark, scra
     good = [tuple(line.split(",")) for lines in files.values() for line in lines if line not in bad]
     assert sorted(map(tuple, wh.table("bronze", "erp_loc_a101").collect())) == sorted(good)
     assert rows == again == len(good)
+
+
+def test_layers_are_readable_by_name_and_runs_are_summarised(spark, sf0001, scratch):
+    wh = Warehouse(spark, scratch)
+    columns = jobs.build_publish_layer_tables(spark, sf0001, root=scratch).collect()
+    assert len({(r["layer"], r["table_name"]) for r in columns}) == 15
+    for layer, table in [("bronze", "crm_cust_info"), ("silver", "crm_cust_info"), ("gold", "fact_sales")]:
+        by_name = spark.table(f"{layer}.{table}")
+        assert _rows(by_name) == _rows(wh.table(layer, table))
+        listed = sorted((r["position"], r["column_name"]) for r in columns if (r["layer"], r["table_name"]) == (layer, table))
+        assert [name for _, name in listed] == by_name.columns
+    # A later load of one table, made up for the test, shows under the same name.
+    wh.write(wh.table("silver", "erp_px_cat_g1v2").limit(1), "silver", "erp_px_cat_g1v2", new_run_id())
+    jobs.publish_layers(wh, recreate=True)
+    assert spark.table("silver.erp_px_cat_g1v2").count() == 1
+    summary = jobs.summarize_runs(jobs.run_audit(wh, wh.audit().first()["run_id"])).collect()
+    assert {(r["layer"], r["status"], r["tables_ok"], r["tables_failed"]) for r in summary} == {("bronze", "ok", 6, 0), ("silver", "ok", 6, 0)}
+    longest = {r["layer"]: r["s"] for r in wh.audit().groupBy("layer").agg(F.max("seconds").alias("s")).collect()}
+    assert all(r["seconds"] >= longest[r["layer"]] for r in summary)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from starhouse.plans.reports import order_totals
 from starhouse.plans.silver import silver_from
 from starhouse.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS
 from starhouse.sources.tables import Bronze
@@ -95,3 +96,12 @@ def test_bronze_stream_from_csv_files(spark, sf0001, scratch):
     expected = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
                             for c, t in raw.dtypes])
     assert _rows(st.bronze_sales_table(wh)) == _rows(expected)
+
+
+def test_order_totals_take_late_lines_and_survive_a_restart(spark, sf0001, scratch):
+    raw = Bronze(spark, sf0001).sales
+    landing, wh = f"{scratch}/landing", Warehouse(spark, f"{scratch}/wh")
+    for files in ([0], [1, 2]):
+        _split_parquet(raw, landing, 3, only=files)
+        st.wait(st.start_order_totals(spark, st.parquet_stream(spark, f"{landing}/*", CRM_SALES_DETAILS, 2), wh, f"{scratch}/ck"))
+    assert _rows(st.order_totals_table(wh)) == _rows(order_totals(silver_from(spark, sf0001).sales))
