@@ -20,7 +20,7 @@ from starhouse.operators.joins import left_lookup
 from starhouse.operators.ordered import with_neighbours
 from starhouse.operators.surrogate import first_positions
 from starhouse.plans.gold import Gold, gold_from, sales_summary
-from starhouse.plans.silver import cleansed_sales, silver_from
+from starhouse.plans.silver import cleansed_product_columns, cleansed_sales, silver_from
 from starhouse.session import checkpointed
 from starhouse.sources.tables import Bronze
 
@@ -146,10 +146,16 @@ def top_customers_share(crm_sales_details: DataFrame, min_share: float = 0.01) -
 
 # ----- products and categories -------------------------------------------
 
-def product_cost_changes(silver_products: DataFrame) -> DataFrame:
-    """Cost and category change from each product version to the next."""
+def product_cost_changes(crm_prd_info: DataFrame) -> DataFrame:
+    """Cost and category change from each product version to the next.
+
+    Versions follow each other by their start to the second, which the cleansed
+    start date no longer shows.
+    """
+    versions = crm_prd_info.where(F.col("prd_key").isNotNull()).select(
+        *cleansed_product_columns(), F.col("prd_start_dt").alias("__started"))
     order = [
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
+        F.col("__started").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
         F.col("cat_id").asc_nulls_first(), F.col("prd_nm").asc_nulls_first(), F.col("prd_cost").asc_nulls_first(),
     ]
     prev = {
@@ -157,7 +163,7 @@ def product_cost_changes(silver_products: DataFrame) -> DataFrame:
         "previous_cat": (F.col("cat_id"), -1),
         "__has_previous": (F.lit(True), -1),
     }
-    v = with_neighbours(silver_products.where(F.col("prd_key").isNotNull()), fold_key("prd_key"), order, prev)
+    v = with_neighbours(versions, fold_key("prd_key"), order, prev)
     return v.where(F.col("__has_previous")).select(
         "prd_key", "prd_id", F.col("prd_start_dt").alias("start_date"), "previous_cost", F.col("prd_cost").alias("cost"),
         (F.col("prd_cost") - F.col("previous_cost")).alias("change"),
@@ -475,7 +481,7 @@ def build_top_customers_share(spark: SparkSession, source_dir: str, min_share: f
 
 
 def build_product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_cost_changes(silver_from(spark, source_dir).products)
+    return product_cost_changes(Bronze(spark, source_dir).products)
 
 
 def build_sales_at_order_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -600,11 +606,13 @@ PRODUCT_COST_CHANGES_SQL = """
 SELECT prd_key, prd_id, start_date, previous_cost, cost, cost - previous_cost AS change,
        cat_id IS DISTINCT FROM previous_cat AS category_changed
 FROM (
-  SELECT prd_key, prd_id, prd_start_dt AS start_date, prd_cost AS cost, cat_id,
+  SELECT prd_key, prd_id, CAST(started AS DATE) AS start_date, prd_cost AS cost, cat_id,
          lag(prd_cost) OVER w AS previous_cost, lag(cat_id) OVER w AS previous_cat, row_number() OVER w AS n
-  FROM silver_products WHERE prd_key IS NOT NULL
+  FROM (SELECT substr(prd_key, 7) AS prd_key, prd_id, prd_nm, prd_start_dt AS started, coalesce(prd_cost, 0) AS prd_cost,
+               replace(substr(prd_key, 1, 5), '-', '_') AS cat_id
+        FROM crm_prd_info WHERE prd_key IS NOT NULL) p
   WINDOW w AS (PARTITION BY upper(rtrim(prd_key))
-               ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, cat_id NULLS FIRST, prd_nm NULLS FIRST,
+               ORDER BY started NULLS FIRST, prd_id NULLS FIRST, cat_id NULLS FIRST, prd_nm NULLS FIRST,
                         prd_cost NULLS FIRST)) x
 WHERE n > 1
 """

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from starhouse.plans import reports
+from starhouse.schemas import CRM_PRD_INFO
 from tests.compare import assert_matches_reference
 
 NAMES = sorted(set(reports.REFERENCE_SQL) | set(reports.REFERENCE_VIEWS))
@@ -42,8 +45,6 @@ def test_basket_pairs_with_few_giant_orders(spark):
     min_orders), so only candidate pairs are looked up in the giant orders."""
     from itertools import combinations
 
-    import datetime as dt
-
     rows = []
     for i in range(40):
         basket = [f"P{(i + j) % 7}" for j in range(3)]
@@ -65,3 +66,10 @@ def test_basket_pairs_with_few_giant_orders(spark):
         got = sorted((r["product_a"], r["product_b"], r["orders"])
                      for r in reports.basket_pairs(df, min_orders, max_basket).collect())
         assert got == want
+
+
+def test_product_cost_changes_follow_the_time_of_day(spark):
+    """Two versions of one day, made up for the test, the later one with the smaller id."""
+    rows = [(2, "AB-CD-X1", "x", 10, "M", dt.datetime(2024, 1, 1, 8), None), (1, "AB-CE-x1 ", "x", 15, "M", dt.datetime(2024, 1, 1, 9), None)]
+    changes = reports.product_cost_changes(spark.createDataFrame(rows, CRM_PRD_INFO)).collect()
+    assert [(r["prd_id"], r["previous_cost"], r["cost"], r["change"], r["category_changed"]) for r in changes] == [(1, 10, 15, 5, True)]
