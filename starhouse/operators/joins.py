@@ -84,7 +84,8 @@ def left_lookup(
     broadcast and the fact is never shuffled.  Otherwise the fact's hot keys
     are joined against a broadcast of their (size-checked) dimension rows and
     the rest goes through an ordinary shuffle join, where adaptive execution
-    may still split skewed partitions.
+    may still split skewed partitions.  Null keys match nothing, so they stay
+    with the hot keys, where they never meet in one task.
     """
     fk, dk = "__fk", "__dk"
     f = fact.withColumn(fk, fact_key)
@@ -99,15 +100,13 @@ def left_lookup(
     if small:
         return f.join(F.broadcast(d), cond, "left").drop(fk, dk)
     hot = hot_keys(f, F.col(fk), hot_share)
-    if not hot:
-        return f.join(d, cond, "left").drop(fk, dk)
-    is_hot = F.col(fk).isin(hot)
+    apart = F.col(fk).isNull() | F.col(fk).isin(hot)
     d_hot = d.where(F.col(dk).isin(hot))
     if fits_broadcast(d_hot, max_broadcast_bytes):
-        hot_part = f.where(is_hot).join(F.broadcast(d_hot), cond, "left")
+        hot_part = f.where(apart).join(F.broadcast(d_hot), cond, "left")
     else:
-        hot_part = salted_left_join(f.where(is_hot), d_hot, fk, dk, extra)
-    cold_part = f.where(~is_hot | F.col(fk).isNull()).join(d.where(~F.col(dk).isin(hot)), cond, "left")
+        hot_part = salted_left_join(f.where(apart), d_hot, fk, dk, extra)
+    cold_part = f.where(~apart).join(d.where(~F.col(dk).isin(hot)), cond, "left")
     return cold_part.unionByName(hot_part).drop(fk, dk)
 
 

@@ -46,11 +46,15 @@ def padded_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFram
     return stacked.where(is_padded("value"))
 
 
+def is_null_or_negative(c: ColumnOrName) -> Column:
+    return as_col(c).isNull() | (as_col(c) < 0)
+
+
 def null_or_negative(df: DataFrame, table: str, columns: Sequence[str], row_ref: Column) -> DataFrame:
     """(table_name, column_name, row_ref, value) for each null or negative measure."""
     stacked = stack_columns(df, columns, keep=[F.lit(table).alias("table_name"), row_ref.cast("string").alias("row_ref")],
                             value_type="long")
-    return stacked.where(F.col("value").isNull() | (F.col("value") < 0)).select("table_name", "column_name", "row_ref", "value")
+    return stacked.where(is_null_or_negative("value")).select("table_name", "column_name", "row_ref", "value")
 
 
 def value_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -88,13 +92,15 @@ def profile_columns(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def count_rows(checks: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
-    """(rule, layer, violations, passed) for each check, computed in one job."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), F.lit(layer).alias("layer"), "violations")
-        for (rule, layer), df in checks.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("violations") == 0)
+def count_rows(df: DataFrame, rule: str) -> DataFrame:
+    """(rule, violations) with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+
+
+def count_violations(df: DataFrame, rules: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """(rule, violations) for rules that look at single rows, all from one scan.
+
+    A row counts once for each of a rule's conditions that it meets.
+    """
+    counts = df.agg(*[sum((F.count_if(c) for c in conditions), F.lit(0).cast("long")).alias(rule) for rule, conditions in rules.items()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules])))

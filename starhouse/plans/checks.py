@@ -9,18 +9,20 @@ cannot hide every orphan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.cleanse import first_known, fold_key
+from starhouse.functions.cleanse import first_known, fold_key, is_padded
 from starhouse.functions.dates import as_of_date, is_bad_int_date
 from starhouse.operators.history import derive_end_date
 from starhouse.operators.joins import left_join_spreading_right, matched_flag, orphan_rows, unused_members
 from starhouse.operators.quality import (
     count_rows,
+    count_violations,
     duplicate_keys,
+    is_null_or_negative,
     null_or_negative,
     padded_values,
     profile_columns,
@@ -62,6 +64,11 @@ DOMAIN_COLUMNS = {
     "erp_loc_a101": ["cntry"],
     "erp_px_cat_g1v2": ["id", "cat", "subcat", "maintenace"],
 }
+# Rule name, earlier and later column of dates that must not be out of order.
+DATE_ORDER = {
+    "crm_prd_info": [("end_before_start", "prd_start_dt", "prd_end_dt")],
+    "crm_sales_details": [("order_after_ship", "sls_order_dt", "sls_ship_dt"), ("order_after_due", "sls_order_dt", "sls_due_dt")],
+}
 INT_DATE_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
@@ -92,17 +99,14 @@ def bad_measures(bronze: Bronze) -> DataFrame:
 
 
 def date_order_violations(crm_prd_info: DataFrame, crm_sales_details: DataFrame) -> DataFrame:
-    def rule(df, table, name, ref, earlier, later, as_text):
-        return df.where(F.col(later) < F.col(earlier)).select(
+    def rules(df, table, ref, as_text):
+        return [df.where(F.col(later) < F.col(earlier)).select(
             F.lit(table).alias("table_name"), F.lit(name).alias("rule"), F.col(ref).cast("string").alias("row_ref"),
             as_text(F.col(earlier)).alias("earlier"), as_text(F.col(later)).alias("later"),
-        )
+        ) for name, earlier, later in DATE_ORDER[table]]
 
-    return _union([
-        rule(crm_prd_info, "crm_prd_info", "end_before_start", "prd_id", "prd_start_dt", "prd_end_dt", _timestamp_text),
-        rule(crm_sales_details, "crm_sales_details", "order_after_ship", "sls_ord_num", "sls_order_dt", "sls_ship_dt", _integer_text),
-        rule(crm_sales_details, "crm_sales_details", "order_after_due", "sls_ord_num", "sls_order_dt", "sls_due_dt", _integer_text),
-    ])
+    return _union(rules(crm_prd_info, "crm_prd_info", "prd_id", _timestamp_text)
+                  + rules(crm_sales_details, "crm_sales_details", "sls_ord_num", _integer_text))
 
 
 def _timestamp_text(c):
@@ -274,6 +278,18 @@ REPORT_RULES = [
 ]
 
 
+def row_rules(table: str) -> Mapping[str, list[Column]]:
+    """The conditions under which a row of a bronze table breaks each rule that needs no other row."""
+    rules = {
+        "missing_first_names": [F.col("cst_firstname").isNull()] if table == "crm_cust_info" else [],
+        "padded_text": [is_padded(c) for c in PADDED_COLUMNS.get(table, [])],
+        "bad_measures": [is_null_or_negative(c) for c in MEASURE_COLUMNS.get(table, ([], ""))[0]],
+        "date_order_violations": [F.col(later) < F.col(earlier) for _, earlier, later in DATE_ORDER.get(table, [])],
+        "malformed_int_dates": [is_bad_int_date(c) for c in INT_DATE_COLUMNS] if table == "crm_sales_details" else [],
+    }
+    return {rule: conditions for rule, conditions in rules.items() if conditions}
+
+
 class Checks:
     """All checks over one bronze source and the silver and gold data derived from it."""
 
@@ -333,7 +349,15 @@ class Checks:
         return product_join_fanout(product_dimension_rows(s.products, s.categories))
 
     def report(self) -> DataFrame:
-        return count_rows({(rule, layer): getattr(self, rule)() for rule, layer in REPORT_RULES})
+        """(rule, layer, violations, passed) for every rule; each bronze table is
+        scanned once for all rules that look at single rows."""
+        by_table = {table: rules for table in BRONZE_TABLES if (rules := row_rules(table))}
+        of_rows = {rule for rules in by_table.values() for rule in rules}
+        counts = [count_violations(self.bronze.table(table), rules) for table, rules in by_table.items()]
+        counts += [count_rows(getattr(self, rule)(), rule) for rule, _ in REPORT_RULES if rule not in of_rows]
+        layer = F.element_at(F.create_map(*[F.lit(x) for pair in REPORT_RULES for x in pair]), F.col("rule"))
+        totals = _union(counts).groupBy("rule").agg(F.sum("violations").alias("violations"))
+        return totals.select("rule", layer.alias("layer"), "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def checks_from(spark: SparkSession, source_dir: str, as_of=None) -> Checks:

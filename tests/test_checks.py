@@ -35,6 +35,16 @@ def test_quality_report(spark, sf001, scratch):
     assert runs == 2
 
 
+def test_quality_report_counts_what_each_check_returns(spark, odd_dir):
+    every = checks.checks_from(spark, odd_dir)
+    report = {r["rule"]: (r["layer"], r["violations"], r["passed"]) for r in every.report().collect()}
+    want = {}
+    for rule, layer in checks.REPORT_RULES:
+        n = getattr(every, rule)().count()
+        want[rule] = (layer, n, n == 0)
+    assert report == want
+
+
 def test_end_date_preview_key_filter(spark, sf001):
     all_rows = checks.build_product_end_date_preview(spark, sf001)
     key = all_rows.where(F.col("prd_key").isNotNull()).first()["prd_key"]

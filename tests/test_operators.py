@@ -52,6 +52,25 @@ def test_lookup_keeps_every_row_and_multiplies_repeats(spark):
         assert got == want
 
 
+def test_lookup_spreads_null_keys(spark):
+    """Beyond the broadcast bound, rows without a key do not meet in one task."""
+    # Made-up rows: most have no key.
+    fact = spark.range(4000).select("id", F.when(F.col("id") % 10 == 0, F.col("id") % 7).alias("k"))
+    dim = spark.range(5).select(F.col("id").alias("dk"), (F.col("id") * 10).alias("v"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        for share in (0.001, 1.0):
+            out = left_lookup(fact, dim, F.col("k"), F.col("dk"), max_broadcast_bytes=0, hot_share=share)
+            rows = out.withColumn("task", F.spark_partition_id()).collect()
+            want = {(i, None if i % 10 else i % 7, None if i % 10 or i % 7 > 4 else i % 7 * 10) for i in range(4000)}
+            assert len(rows) == 4000 and {(r["id"], r["k"], r["v"]) for r in rows} == want
+            unkeyed = [r["task"] for r in rows if r["k"] is None]
+            assert max(map(unkeyed.count, set(unkeyed))) < len(unkeyed) / 2
+    finally:
+        spark.conf.unset(coalesce)
+
+
 def test_orphans_ignore_null_parents(spark):
     child = spark.createDataFrame([("x",), ("y",), (None,), ("y",)], "k string")
     parent = spark.createDataFrame([("x",), (None,)], "p string")
