@@ -31,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, source_dir
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages an earlier document has, and drop documents that had nothing else."""
-    cut = remove_repeated_passages(documents).where("n_removed < n_sentences OR n_removed = 0")
+    cut = remove_repeated_passages(documents).where(F.col("text").rlike(r"\S") | (F.col("n_removed") == 0))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 

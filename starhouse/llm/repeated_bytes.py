@@ -17,7 +17,7 @@ ANCHOR = 48  # bytes of the string that brings equal windows together
 FACTOR = 0x9E3779B97F4A7C15
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """Least or largest value of every full window, by doubling."""
     span = 1
     while 2 * span <= width:
@@ -42,9 +42,9 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
     width = length - ANCHOR + 1
-    least = _sliding(hashes, width, np.minimum)
+    least = sliding(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
+    chosen = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
     return chosen, hashes[chosen].view(np.int64)
 
 

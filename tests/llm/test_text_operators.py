@@ -150,6 +150,22 @@ def test_repeated_passages_stay_once(documents):
     assert cut[3]["text"] == TEXTS[3] and cut[3]["n_removed"] == 0 and cut[36]["text"] is None
 
 
+def test_long_passages_are_found_whatever_their_sentences(spark):
+    # Texts made up for the test; only the middle of each pair is shared.
+    plain = lambda n: " ".join("".join(RNG.choices("abdeinorst", k=7)) for _ in range(n))
+    middles = {"one sentence": plain(50) + ".", "no marks": plain(50), "tiny sentences": " ".join(f"{c}{d}!" for c in "abcdefg" for d in "hijklmno")}
+    texts = [f"{plain(30)} {middle} {plain(30)}" for middle in middles.values() for _ in range(2)]
+    table = spark.createDataFrame([*enumerate(texts), (6, "to " * 300)], "doc_id long, text string")
+    cut = {r["doc_id"]: r for r in sentence_spans.remove_repeated_passages(table).collect()}
+    windows = lambda text: {tuple(w[i:i + 50]) for w in [text.split()] for i in range(len(w) - 49)}
+    for first in (0, 2, 4):
+        assert cut[first]["text"] == texts[first] and cut[first]["n_removed"] == 0
+        assert not windows(texts[first]) & windows(cut[first + 1]["text"]) and cut[first + 1]["n_removed"] > 0
+        assert cut[first + 1]["text"].split()[:30] == texts[first + 1].split()[:30]
+        assert cut[first + 1]["text"].split()[-30:] == texts[first + 1].split()[-30:]
+    assert cut[6]["text"] == "to " * 32
+
+
 def test_components_match_all_pairs(documents, rows):
     for width in (2, 5):
         sets = [(i, set(near_duplicates.shingle_set(t, width).tolist())) for i, t in rows if i is not None]
