@@ -26,6 +26,11 @@ def prose(n: int) -> str:
     return " ".join(RNG.choice(WORDS) + RNG.choice(["", "", "", "", ".", ",", ".\n"]) for _ in range(n))
 
 
+def english(n: int) -> str:
+    """Made-up words with the common words of English as often as English has them."""
+    return " ".join(RNG.choices([*quality.COMMON_WORDS["en"], *WORDS[5:]], [*quality.USUAL_WORDS["en"][:-1], *[7843 / 400] * 400], k=n)) + "."
+
+
 PASSAGE = prose(90)
 BASE = prose(150).split()
 TEXTS = ([prose(RNG.randint(1, 400)) for _ in range(25)] + [f"{prose(60)}. {PASSAGE}. {prose(40)}" for _ in range(3)]
@@ -136,12 +141,20 @@ def test_quality_counts_match_brute_force(documents, rows):
 
 
 def test_texts_unlike_their_language_are_rejected(spark):
-    good = [(i, prose(200), "en") for i in range(30)]
+    good = [(i, english(200), "en") for i in range(30)]
     noise = " ".join("".join(RNG.choices("#$%&*|<>@~", k=6)) for _ in range(200))
     kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(spark.createDataFrame([*good, (99, noise, "en")], "doc_id long, text string, lang string")).collect()}
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_verdicts_do_not_depend_on_other_texts(spark):
+    # Made-up texts; the tables of numbers outweigh the others.
+    good = [(i, english(300), "en") for i in range(20)]
+    numbers = [(100 + i, " ".join(str(RNG.randint(1000, 99999)) for _ in range(3000)), "en") for i in range(20)]
+    judged = quality.judge_quality(spark.createDataFrame([*good, *numbers], "doc_id long, text string, lang string"))
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(20))
+
+
 def test_repeated_passages_stay_once(documents):
     cut = {r["doc_id"]: r for r in sentence_spans.remove_repeated_passages(documents.where("doc_id IS NOT NULL")).collect()}
     middle = PASSAGE[200:400]
