@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICES = 12  # bits of the seeded order that split a pattern's documents into 4096 slices
+SLICE = 52  # low bits of the seeded order within one of a pattern's 4096 slices
 
 
 def capped_targets(sizes: dict, weights: dict, total: float, cap: float) -> dict:
@@ -69,54 +69,74 @@ def route_capacity(patterns: dict[str, tuple[list, int]], quotas: dict, max_copi
     return given
 
 
-def _seeded(seed: int, *columns: str) -> Column:
-    return F.xxhash64(F.lit(seed), *columns)
+def fill_in_order(documents: list[tuple[int, int]], begin: int, end: int, left: int) -> tuple[list[tuple[int, int, int]], int]:
+    """Take each document, given as key and size in order, that still fits into ``left`` words.
 
-
-def choose_copies(sized: DataFrame, given: dict[str, int], totals: dict[str, int], seed: int, id_column: str) -> DataFrame:
+    Returns what was taken as ``(first key, last key, largest size)`` and the words left.
+    """
+    ranges, limit = [], left
+    for key, size in documents:
+        if size <= left:
+            left -= size
+        elif size <= limit:
+            ranges.append((begin, key - 1, limit))
+            begin, limit = key + 1, left
+    return [*ranges, (begin, end, limit)], left
+
+
+def choose_copies(sized: DataFrame, given: dict[str, int], totals: dict[str, int], seed: int, id_column: str, max_copies: int,
+                  scratch: Scratch) -> DataFrame:
     """Add ``copies``: how often each document is taken for its pattern to give the words routed from it.
 
-    Every document is taken as often as all are; the rest comes from whole
-    documents in seeded order, and what the last one would overshoot is filled
-    with smaller ones.
+    Every document is taken as often as all are.  The rest comes from whole
+    documents in seeded order; one that doesn't fit is left out and the next are
+    tried, to the last.  If words are still missing then, documents are taken once
+    more, up to ``max_copies``.  So no document that may be taken fits at the end.
     """
     spark = sized.sparkSession
-    rest = {p: given[p] % totals[p] for p in given if totals[p]}
-    plan = spark.createDataFrame([(p, rest[p]) for p in rest], "_pattern string, _rest long")
-    ordered = (sized.where("_size > 0").withColumn("_order", _seeded(seed, id_column))
-               .withColumn("_slice", F.shiftrightunsigned("_order", 64 - SLICES)))
-    signed = F.col("_order").bitwiseXOR(F.lit(-(1 << 63)))  # unsigned order, as in the slices
+    keyed = sized.withColumn("_key", F.xxhash64(F.lit(seed), id_column))
+    groups = scratch.save(keyed.where("_size > 0").groupBy("_pattern", "_key").agg(F.sum("_size").alias("_whole")), "groups")
+    lowest, last = -(1 << 63 - SLICE), (1 << 63 - SLICE) - 1
+    taken: dict[str, list] = {p: [] for p in given if totals[p]}
+    copies = {p: given[p] // totals[p] for p in taken}
+    missing = {p: (lowest, given[p] % totals[p]) for p in taken if given[p] % totals[p]}  # next slice, words left
     earlier = "PARTITION BY _pattern ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    sums = ordered.groupBy("_pattern", "_slice").agg(F.sum("_size").alias("_sum")).withColumn(
-        "_before", F.expr(f"coalesce(sum(_sum) OVER ({earlier}), 0)"))
-    crossing = sums.join(F.broadcast(plan), "_pattern").where("_before <= _rest AND _rest < _before + _sum").drop("_sum")
-    inside = ordered.join(F.broadcast(crossing), ["_pattern", "_slice"]).withColumn("_key", signed).withColumn(
-        "_until", F.col("_before") + F.expr("sum(_size) OVER (PARTITION BY _pattern ORDER BY _key)"))
-    cuts = {r[0]: r[1:] for r in crossing.join(
-        inside.where("_until <= _rest").groupBy("_pattern").agg(F.max("_key").alias("_cut"), F.max("_until").alias("_taken")),
-        "_pattern", "left").select("_pattern", "_slice", "_cut", F.col("_rest") - F.coalesce("_taken", "_before")).collect()}
-    # Without a document taken from its slice, the cut is the slice's start.
-    bounds = [(p, given[p] // totals[p], cut if cut is not None else (piece << 64 - SLICES) - (1 << 63) - 1 if piece else None, left)
-              for p, (piece, cut, left) in cuts.items()]
-    bounds += [(p, given[p] // totals[p], None, 0) for p in rest if p not in cuts]
-    cut = spark.createDataFrame(bounds, "_pattern string, _times long, _cut long, _left long")
-    marked = ordered.withColumn("_key", signed).join(F.broadcast(cut), "_pattern").withColumn(
-        "_more", F.coalesce(F.col("_key") <= F.col("_cut"), F.lit(False)))
-    fillers = (marked.where("NOT _more AND _size <= _left")
-                .groupBy("_pattern", F.floor(F.log2("_size")).alias("_class"), F.col("_key").bitwiseAND(F.lit(7)))
-               .agg(F.min(F.struct("_key", "_size")).alias("_first"))
-                .select("_pattern", "_first.*", "_class").collect())
-    left, extra = {b[0]: b[3] for b in bounds}, []
-    for pattern, key, size, _ in sorted(fillers, key=lambda r: (-r[3], r[0])):
-        if size <= left[pattern]:
-            left[pattern] -= size
-            extra.append((pattern, key, 1))
-    chosen = spark.createDataFrame(extra, "_pattern string, _key long, _extra long")
-    return (sized.withColumn("_order", _seeded(seed, id_column)).withColumn("_key", signed)
-            .join(F.broadcast(cut), "_pattern", "left").join(F.broadcast(chosen), ["_pattern", "_key"], "left")
-            .withColumn("copies", F.when(F.col("_size") > 0, F.coalesce("_times", F.lit(0)) + F.coalesce("_extra", F.lit(0))
-                                         + F.coalesce(F.col("_key") <= F.col("_cut"), F.lit(False)).cast("long")).otherwise(0))
-            .drop("_order", "_key", "_times", "_cut", "_left", "_extra"))
+    while missing:
+        plan = spark.createDataFrame([(p, *m) for p, m in missing.items()], "_pattern string, _begin long, _left long")
+        fitting = (groups.withColumn("_slice", F.shiftright("_key", SLICE)).join(F.broadcast(plan), "_pattern")
+                   .where("_slice >= _begin AND _whole <= _left"))
+        sums = fitting.groupBy("_pattern", "_slice", "_left").agg(F.sum("_whole").alias("_sum")).withColumn(
+            "_before", F.expr(f"coalesce(sum(_sum) OVER ({earlier}), 0)"))
+        full = F.col("_before") + F.col("_sum") > F.col("_left")
+        found = {r[0]: r[1:] for r in sums.groupBy("_pattern").agg(
+            F.min(F.when(full, F.struct("_slice", "_before"))), F.sum("_sum")).collect()}
+        crossed = {p: tuple(at) for p, (at, _) in found.items() if at}
+        inside: dict[str, list] = {p: [] for p in crossed}
+        if crossed:
+            where = spark.createDataFrame([(p, at) for p, (at, _) in crossed.items()], "_pattern string, _slice long")
+            for p, key, size in fitting.join(F.broadcast(where), ["_pattern", "_slice"]).select("_pattern", "_key", "_whole").collect():
+                inside[p].append((key, size))
+        for p, (begin, left) in list(missing.items()):
+            if p not in found and begin == lowest:  # nothing fits, however often
+                del missing[p]
+                continue
+            end, before = crossed.get(p, (last + 1, found[p][1] if p in found else 0))
+            taken[p].append((begin << SLICE, (end << SLICE) - 1, left))
+            left -= before
+            if p in crossed:
+                ranges, left = fill_in_order(sorted(inside[p]), end << SLICE, (end + 1 << SLICE) - 1, left)
+                taken[p] += ranges
+            missing[p] = (end + 1, left)
+            if end >= last:
+                missing[p] = (lowest, left)
+            if not left or end >= last and copies[p] + sum(t[0] == lowest << SLICE for t in taken[p]) >= max_copies:
+                del missing[p]
+    steps = spark.createDataFrame([(p, copies[p], taken[p]) for p in taken],
+                                  "_pattern string, _times long, _taken array<struct<first: long, last: long, largest: long>>")
+    more = F.filter("_taken", lambda t: F.col("_key").between(t["first"], t["last"]) & (F.col("_whole") <= t["largest"]))
+    chosen = groups.join(F.broadcast(steps), "_pattern").select("_pattern", "_key", (F.col("_times") + F.size(more)).alias("copies"))
+    return (keyed.join(chosen, ["_pattern", "_key"], "left")
+            .withColumn("copies", F.when(F.col("_size") > 0, F.coalesce("copies", F.lit(0))).otherwise(0).cast("long")).drop("_key"))
 
 
 def default_targets(sizes: dict, share: float = 1.5, weights: tuple[int, ...] = (5, 2, 1), cap: float = 2.0) -> dict:
@@ -143,7 +163,8 @@ def mix_sources(documents: DataFrame, targets_of=default_targets, members: Colum
     sized = documents.select(
         F.col(id_column), members.alias("members"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("_size"))
-    sized = Scratch(documents.sparkSession).save(sized.withColumn("_pattern", F.to_json("members")), "sizes")
+    scratch = Scratch(documents.sparkSession)
+    sized = scratch.save(sized.withColumn("_pattern", F.to_json("members")), "sizes")
     rows = sized.groupBy("_pattern", "members").agg(F.sum("_size")).collect()
     patterns = {r[0]: (list(r[1]), r[2]) for r in rows if r[1]}
     sizes: dict = {}
@@ -152,7 +173,8 @@ def mix_sources(documents: DataFrame, targets_of=default_targets, members: Colum
             sizes[source] = sizes.get(source, 0) + size
     targets = targets_of(sizes)
     given = route_capacity(patterns, {s: round(t) for s, t in targets.items()}, max_copies)
-    chosen = choose_copies(sized, given, {p: size for p, (_, size) in patterns.items()}, seed, id_column)
+    chosen = choose_copies(sized, given, {p: size for p, (_, size) in patterns.items()}, seed, id_column,
+                           max_copies, scratch)
     first = documents.sparkSession.createDataFrame(
         [(p, sizes[m[0]], float(targets[m[0]])) for p, (m, _) in patterns.items()], "_pattern string, source_size long, target double")
     return (chosen.join(F.broadcast(first), "_pattern", "left")

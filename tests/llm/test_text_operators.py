@@ -103,6 +103,14 @@ def test_mix_reaches_targets_with_whole_documents(documents):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_one_very_long_document_does_not_spoil_the_mix(spark):
+    table = spark.createDataFrame([(i, "w " * (40_000 if i == 500 else 30 + i % 21), "a") for i in range(1001)], "doc_id long, text string, source string")
+    for seed in range(4):
+        got = mixing.mix_sources(table, lambda sizes: {s: 0.6 * n for s, n in sizes.items()}, seed=seed).collect()
+        missing = got[0]["target"] - sum(r["size"] * r["copies"] for r in got)
+        assert 0 <= round(missing) < 50 and max(r["copies"] for r in got) <= 2
+
+
 def test_shared_documents_serve_the_source_that_lacks_words():
     flow = mixing.route_capacity({"a": (["a"], 100), "ab": (["a", "b"], 100), "b": (["b"], 10)}, {"a": 150, "b": 100}, 2)
     assert sum(flow.values()) == 250 and flow == {"a": 140, "ab": 100, "b": 10}
