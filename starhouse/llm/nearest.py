@@ -57,9 +57,12 @@ class Forest:
             found[:, tree] = node - (1 << self.depth) + 1
         return found
 
-    def search(self, query: np.ndarray, shares: np.ndarray, wanted: float) -> list[tuple[int, int]]:
+    def search(self, query: np.ndarray, shares: np.ndarray, wanted: float, least: float) -> list[tuple[int, int]]:
         """Leaves to look into, nearest first over all trees, until they hold ``wanted`` of all vectors.
 
+        Leaves of one tree share no vector, so the search goes on until those of some
+        tree hold ``least`` of all, or no leaf is left.
+
         One queue serves all trees.  A node's priority is the squared distance to
         the planes that the query would have to cross to reach it.
         """
@@ -67,7 +70,7 @@ class Forest:
         margins = margins.reshape(self.cuts.shape)
         queue = [(0.0, tree, 0) for tree in range(len(self.planes))]
         inner, found, outside = (1 << self.depth) - 1, [], np.ones(len(self.planes))
-        while queue and 1 - outside.prod() < wanted:
+        while queue and (1 - outside.prod() < wanted or outside.min() > 1 - least + 1e-12):
             cost, tree, node = heapq.heappop(queue)
             if node >= inner:
                 found.append((tree, node - inner))
@@ -101,7 +104,8 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_colu
     """The ``k`` rows with the largest inner product found for each row that ``is_query`` selects.
 
     Trees are fitted on ``sample_rows`` vectors at most; every vector is indexed.
-    A query looks into leaves until they hold ``share`` of all vectors, and their
+    A query looks into leaves until they hold ``share`` of all vectors and at least
+    ``k`` candidates, or all there are, and their
     vectors are ranked by the exact product in double precision.  Vectors without
     any structure need the default share for a recall above 0.9; clustered ones
     reach it with far less.  Crowded leaves are split into blocks, so neither
@@ -118,6 +122,8 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_colu
     schema = f"query_id long, rank int, {id_column} long, score double"
     if not total:
         return spark.createDataFrame([], schema)
+    copies, extra = good.groupBy("id").count().agg(F.max("count"), F.sum(F.col("count") - 1)).first()
+    least = min((k + 1) * copies, k + 1 + extra) / total  # rows sure to have k ids besides the query's own
     sample = good.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_rows).select("vector").toPandas()["vector"]
     depth = min(10, max(5, round(math.log2(total / leaf_rows))))
     forest = spark.sparkContext.broadcast(Forest.fit(np.stack(sample.to_list()), trees, depth, longest, seed))
@@ -135,7 +141,7 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_colu
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visits = [forest.value.search(v, shares, share) for v in _matrix(batch.column(1))]
+            visits = [forest.value.search(v, shares, share, least) for v in _matrix(batch.column(1))]
             at = pa.array(np.repeat(np.arange(batch.num_rows), [len(v) for v in visits]))
             yield pa.RecordBatch.from_arrays([pa.array([(tree << depth) + leaf for v in visits for tree, leaf in v], pa.int64()),
                                               batch.column(0).take(at), batch.column(1).take(at)], ["leaf", "id", "vector"])

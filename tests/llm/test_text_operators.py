@@ -134,6 +134,14 @@ def test_neighbours_are_mostly_those_of_a_full_scan(spark):
     assert got[0][:20] == list(range(1, 21))
 
 
+def test_small_tables_give_all_neighbours(spark):
+    rng = np.random.default_rng(4)
+    for n in (10, 21, 26):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 8)))], "vec_id long, embedding array<double>")
+        found = Counter(r["query_id"] for r in nearest.search_neighbours(table, F.lit(True)).collect())
+        assert found == dict.fromkeys(range(n), min(20, n - 1))
+
+
 def test_quality_counts_match_brute_force(documents, rows):
     def count(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
