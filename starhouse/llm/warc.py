@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import io
 from collections.abc import Iterator
 
@@ -86,6 +88,14 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
         yield headers, content
 
 
+def check_payload(headers: dict[str, str], content: bytes) -> None:
+    """Fail if a response's content is not what its headers say; a revisit has none."""
+    if headers["WARC-Type"] == "response":
+        found = str(len(content)), f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
+        if found != (headers["X-Payload-Length"], headers["WARC-Payload-Digest"]):
+            raise ValueError(f"payload of record {headers.get('WARC-Record-ID')} is damaged")
+
+
 INDEX = "url_key string, captured_at string, id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 FIELDS = [f.split()[0] for f in INDEX.split(", ")]
 
@@ -98,7 +108,8 @@ def read_index_runs(spark: SparkSession, path: str) -> DataFrame:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 run = []
                 with gzip.open(io.BytesIO(content.as_buffer())) as stream:
-                    for headers, _ in parse_records(stream):
+                    for headers, payload in parse_records(stream):
+                        check_payload(headers, payload)
                         plain = lambda key: (headers.get(key) or "<urn:page:>").removeprefix("<urn:page:").removesuffix(">")
                         run.append((headers["X-URL-Key"], headers["WARC-Date"], plain("WARC-Record-ID"), int(headers["X-Payload-Length"]),
                                     headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"], plain("WARC-Refers-To") or None))

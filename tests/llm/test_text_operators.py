@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -255,6 +257,18 @@ def test_archives_round_trip(spark):
     assert [r["url_key"] for r in ordered] == sorted(r["url_key"] for r in got)
 
 
+def test_damaged_payloads_are_noticed(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a.org/", "<p>whole</p>")], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/whole", "2000-01-01T00:00:00Z")
+    content = b"".join(gzip.decompress(p.read_bytes()) for p in Path(scratch, "whole").glob("part-*"))
+    Path(scratch, "damaged").mkdir()
+    # Corrupted on purpose for the test, with its length unchanged.
+    Path(scratch, "damaged", "part-0.gz").write_bytes(gzip.compress(content.replace(b"whole", b"whale")))
+    assert warc.read_index_runs(spark, f"{scratch}/whole").count() == 1
+    with pytest.raises(Exception, match="is damaged"):
+        warc.read_index_runs(spark, f"{scratch}/damaged").collect()
+
+
 def test_loser_tree_merges_any_number_of_runs():
     for n in range(9):
         runs = [sorted((str(RNG.randint(0, 30)),) for _ in range(RNG.randint(0, 6))) for _ in range(n)]
