@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import cache
 
 import numpy as np
 
+# White space as the byte-level pre-tokenizer sees it, and letters that it never joins to the marks after them.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+MARKS = ".,;:!?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer whose pre-tokenizer drops white space.
+class RememberingEncoder:
+    """Cuts texts into words that are encoded independently, and remembers the ids of each.
 
-    Such a tokenizer never joins characters across a space or line break, so the
-    ids of a text are those of its words in turn.  Words repeat, so each is
-    encoded once and remembered.  With ``max_words`` words or ``max_chars``
-    characters the memory turns old and a new one begins; words met again move
-    over, the others go when the new one is full.  That changes no result.
+    With ``max_words`` words or ``max_chars`` characters the memory turns old and
+    a new one begins; words met again move over, the others go when the new one
+    is full.  That changes no result.
     """
 
     def __init__(self, path: str, max_words: int = 300_000, max_chars: int = 8_000_000):
@@ -32,25 +37,81 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
         self.chars = 0
 
+    def split(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        raise NotImplementedError
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.max_words or self.chars > self.max_chars:
             self.known, self.older, self.chars = {}, self.known, 0
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [self.split(text) for text in texts]
         unknown = set().union(*split).difference(self.known)
         self.known.update((word, self.older[word]) for word in unknown.intersection(self.older))
         new = list(unknown.difference(self.older))
-        # One call for all new words; each takes the tokens that start between it and the next.
-        encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+        self.known.update(zip(new, self.encode_words(new), strict=True))
+        self.chars += sum(map(len, new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+class WordEncoder(RememberingEncoder):
+    """For a tokenizer whose pre-tokenizer drops white space.
+
+    Such a tokenizer never joins characters across a space or line break, so the
+    ids of a text are those of its words in turn.
+    """
+
+    def split(self, text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        # One call for all words; each takes the tokens that start between it and the next.
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, dtype="<u4").tobytes()
-        begins = np.cumsum([0, *(len(word) + 1 for word in new)])
+        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
         cuts = (4 * np.searchsorted([start for start, _ in encoding.offsets], begins)).tolist()
-        self.known.update((word, ids[a:b]) for word, a, b in zip(new, cuts, cuts[1:], strict=False))
-        self.chars += int(begins[-1])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+class ByteLevelEncoder(RememberingEncoder):
+    """For a byte-level tokenizer, whose words carry the space before them.
+
+    A run of white space gives its last character to the next word and is a word
+    of its own before that; letters end at a mark.  No token reaches over such a
+    place.  A text that spells a special token goes to the tokenizer whole.
+    """
+
+    words = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]?[{LETTER}]+(?=[{SPACE}{MARKS}]|$)|[{SPACE}]?[^{SPACE}]+|[{SPACE}]+")
+
+    def __init__(self, path: str, **memory: int):
+        super().__init__(path, **memory)
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the vocabulary writes as they are
+        hidden = [b for b in range(256) if b not in shown]
+        self.letters = {byte: 256 + at for at, byte in enumerate(hidden)}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def split(self, text: str) -> list[str]:
+        return [text] if any(token in text for token in self.special) else self.words.findall(text)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        # The byte 0xff is in no UTF-8 text, so it can stand between words.
+        written = "\udcff".join(words).encode("utf-8", "surrogateescape").decode("latin-1").translate(self.letters).split("\xff")
+        ids = [array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes() for word in written if words]
+        for at, word in enumerate(words):
+            if any(token in word for token in self.special):
+                ids[at] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return ids
 
 
 @cache
 def load_word_encoder(path: str) -> WordEncoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
+
+
+@cache
+def load_byte_level_encoder(path: str) -> ByteLevelEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return ByteLevelEncoder(path)
