@@ -113,6 +113,8 @@ def read_index_runs(spark: SparkSession, path: str) -> DataFrame:
                         plain = lambda key: (headers.get(key) or "<urn:page:>").removeprefix("<urn:page:").removesuffix(">")
                         run.append((headers["X-URL-Key"], headers["WARC-Date"], plain("WARC-Record-ID"), int(headers["X-Payload-Length"]),
                                     headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"], plain("WARC-Refers-To") or None))
+                if not run:  # a task without pages leaves an archive without records
+                    continue
                 run.sort(key=lambda r: r[:3])
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(run), pa.string()), pa.array(range(len(run)), pa.int64())]
                                                  + [pa.array(c, pa.int64() if i == 3 else pa.string()) for i, c in enumerate(zip(*run, strict=True))],
