@@ -20,6 +20,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte that has none of its own."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + at for at, byte in enumerate(b for b in range(256) if b not in shown)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
 class RememberingEncoder:
     """Cuts texts into words that are encoded independently, and remembers the ids of each.
 
@@ -28,7 +37,7 @@ class RememberingEncoder:
     is full.  That changes no result.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000, max_chars: int = 8_000_000):
+    def __init__(self, path: str, max_words: int = 600_000, max_chars: int = 16_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -37,6 +46,12 @@ class RememberingEncoder:
         self.older: dict[str, bytes] = {}
         self.chars = 0
 
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Ids of words that the pre-tokenizer leaves whole, straight from the model's merges."""
+        # The byte 0xff is in no UTF-8 text, so it can stand between words.
+        written = "\udcff".join(words).encode("utf-8", "surrogateescape").decode("latin-1").translate(BYTE_LETTERS)
+        return [array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes() for word in written.split("\xff")] if words else []
+
     def split(self, text: str) -> list[str]:
         raise NotImplementedError
 
@@ -63,10 +78,26 @@ class WordEncoder(RememberingEncoder):
     ids of a text are those of its words in turn.
     """
 
+    plain = re.compile(f"([{LETTER}]+)([{MARKS}]?)")
+
+    def __init__(self, path: str, **memory: int):
+        super().__init__(path, **memory)
+        self.marks = dict(zip(["", *MARKS], [b"", *self.merge([*MARKS])], strict=True))
+
     def split(self, text: str) -> list[str]:
         return text.replace("\n", " ").split(" ")
 
     def encode_words(self, words: list[str]) -> list[bytes]:
+        """Letters with at most a mark after them are only put in lower case before they are merged."""
+        parts = {word: match.groups() for word in words if (match := self.plain.fullmatch(word))}
+        letters = list({letters.lower() for letters, _ in parts.values()})
+        merged = dict(zip(letters, self.merge(letters), strict=True))
+        ids = {word: merged[letters.lower()] + self.marks[mark] for word, (letters, mark) in parts.items()}
+        other = [word for word in words if word not in parts]
+        ids.update(zip(other, self.encode_any(other), strict=True))
+        return [ids[word] for word in words]
+
+    def encode_any(self, words: list[str]) -> list[bytes]:
         # One call for all words; each takes the tokens that start between it and the next.
         encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, dtype="<u4").tobytes()
@@ -83,26 +114,24 @@ class ByteLevelEncoder(RememberingEncoder):
     place.  A text that spells a special token goes to the tokenizer whole.
     """
 
-    words = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]?[{LETTER}]+(?=[{SPACE}{MARKS}]|$)|[{SPACE}]?[^{SPACE}]+|[{SPACE}]+")
+    words = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])|\n(?=[^{SPACE}])| ?[{LETTER}]+(?=[{SPACE}{MARKS}]|$)|[{SPACE}]?[^{SPACE}]+|[{SPACE}]+")
+    plain = re.compile(f" ?[{LETTER}]+")
 
     def __init__(self, path: str, **memory: int):
         super().__init__(path, **memory)
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the vocabulary writes as they are
-        hidden = [b for b in range(256) if b not in shown]
-        self.letters = {byte: 256 + at for at, byte in enumerate(hidden)}
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def split(self, text: str) -> list[str]:
         return [text] if any(token in text for token in self.special) else self.words.findall(text)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        # The byte 0xff is in no UTF-8 text, so it can stand between words.
-        written = "\udcff".join(words).encode("utf-8", "surrogateescape").decode("latin-1").translate(self.letters).split("\xff")
-        ids = [array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes() for word in written if words]
-        for at, word in enumerate(words):
-            if any(token in word for token in self.special):
-                ids[at] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return ids
+        """Letters with or without a space before them are merged directly; the tokenizer takes the rest apart first."""
+        plain = [word for word in words if self.plain.fullmatch(word)]
+        ids = dict(zip(plain, self.merge(plain), strict=True))
+        other = [word for word in words if word not in ids]
+        encodings = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        ids.update((word, array("I", found.ids).tobytes()) for word, found in zip(other, encodings, strict=True))
+        return [ids[word] for word in words]
 
 
 @cache
