@@ -71,6 +71,24 @@ def product_version_history_dim(crm_prd_info: DataFrame, erp_px_cat_g1v2: DataFr
     )
 
 
+def sales_at_versions(silver_sales: DataFrame, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """Every sales line with the start of the customer and product version in force on its order date.
+
+    A customer or product has one version a day, so each line keeps its one row.
+    """
+    day = F.col("sls_order_dt")
+    in_force = lambda kind: (day >= F.col(f"{kind}_valid_from")) & (F.col(f"{kind}_valid_to").isNull() | (day <= F.col(f"{kind}_valid_to")))
+    versions = lambda df, key, kind: df.select(key.alias(f"__{kind}"), *[F.col(c).alias(f"{kind}_{c}") for c in ("valid_from", "valid_to")])
+    with_customer = left_lookup(silver_sales, versions(customer_versions, F.col("cst_id"), "customer"), F.col("sls_cust_id"),
+                                F.col("__customer"), extra=in_force("customer"))
+    both = left_lookup(with_customer, versions(product_versions, fold_key("product_number"), "product"), fold_key("sls_prd_key"),
+                       F.col("__product"), extra=in_force("product"))
+    return both.select(
+        F.col("sls_ord_num").alias("order_number"), day.alias("order_date"), F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_cust_id").alias("customer_id"), "customer_valid_from",
+        F.col("sls_prd_key").alias("product_number"), "product_valid_from")
+
+
 def customer_version_history(crm_cust_info: DataFrame, ids: Sequence[int] | None = None) -> DataFrame:
     """Every recorded version per customer id, ranked as the silver layer ranks them."""
     rows = crm_cust_info.where(F.col("cst_id").isNotNull())

@@ -19,17 +19,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse.operators.history import latest_per_key
-from starhouse.plans.gold import Gold
+from starhouse.operators.joins import matched_flag
+from starhouse.plans.gold import Gold, dim_customers
+from starhouse.plans.history import customer_history_dim, product_version_history_dim, sales_at_versions
+from starhouse.plans.privacy import (
+    PERSONAL_COLUMNS,
+    REQUESTS,
+    apply_requests,
+    erase,
+    rejected_subjects,
+    request_tokens,
+    subject,
+)
 from starhouse.plans.silver import (
     Silver,
     cleansed_customer_columns,
     cleansed_sales_columns,
     customer_order,
 )
-from starhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, CRM_CUST_INFO
+from starhouse.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, CRM_CUST_INFO, PUBLISHED_TABLES
 from starhouse.sources.csv_ingest import parse_lines, read_lines, split_good_and_bad
 from starhouse.sources.tables import Bronze
-from starhouse.sources.warehouse import LoadResult, Warehouse, default_root, new_run_id
+from starhouse.sources.warehouse import LoadResult, StagedTable, Warehouse, default_root, new_run_id
 
 # Bronze table -> silver table built from it.
 SILVER_TABLES = {
@@ -102,7 +113,10 @@ def ingest_table(
         else:
             seen = Observation()
             counted = parsed.observe(seen, F.count("reason").alias("rejected"))
-            staged = warehouse.stage(split_good_and_bad(counted, schema).accepted, "bronze", table, run_id)
+            accepted = split_good_and_bad(counted, schema).accepted
+            if table in PERSONAL_COLUMNS and (requests := warehouse.current(*REQUESTS)):
+                accepted = erase(accepted, "bronze", table, warehouse.spark.read.parquet(requests["path"]))
+            staged = warehouse.stage(accepted, "bronze", table, run_id)
             rows, bad, rejected = staged.rows, int(seen.get["rejected"]), none_rejected
             if bad:
                 warehouse.quarantine(split_good_and_bad(parsed, schema).rejected, table, run_id)
@@ -133,7 +147,8 @@ def load_bronze_csv(
 
 
 def load_bronze_tables(warehouse: Warehouse, source: Bronze, run_id: str) -> list[LoadResult]:
-    """Copy raw tables that are already typed (Parquet extracts) into the bronze layer."""
+    """Copy raw tables that are already typed (Parquet extracts) into the bronze layer, erasure requests applied."""
+    source = apply_requests(warehouse, source)
     return [warehouse.load(source.table(t), "bronze", t, run_id) for t in BRONZE_TABLES]
 
 
@@ -148,18 +163,19 @@ def load_silver(warehouse: Warehouse, bronze: Bronze, run_id: str, as_of=None, l
     done = next((c for t in SILVER_TABLES if (c := warehouse.committed("silver", t, run_id)) and c["rows"]), None)
     first = warehouse.spark.read.parquet(done["path"]).select("dwh_create_date").first() if done else None
     stamp = loaded_at or (first[0] if first else dt.datetime.now().replace(microsecond=0))
-    silver = Silver(bronze, as_of=as_of, loaded_at=stamp)
+    silver = Silver(apply_requests(warehouse, bronze), as_of=as_of, loaded_at=stamp)
     return [warehouse.load(getattr(silver, attr), "silver", table, run_id) for table, attr in SILVER_TABLES.items()]
 
 
 # ----- gold ---------------------------------------------------------------
 
 def publish_gold(warehouse: Warehouse, run_id: str, as_of=None) -> list[LoadResult]:
-    """Materialise the dimensions and the fact from the stored silver tables and
-    publish them as views named ``dim_customers``, ``dim_products`` and ``fact_sales``.
+    """Materialise the dimensions and the fact from the stored silver tables and publish them.
 
-    The fact is built from the dimensions as written, so its keys join to them, and
-    all three become current at once.
+    The fact is built from the dimensions as written, so its keys join to them.  All
+    three become current at once, and so do their SQL names ``gold.*`` together
+    with those of the other layers; in this session they can be read without the
+    layer's name too.
     """
     gold = Gold(StoredSilver(warehouse, as_of))
     stored = Gold(StoredSilver(warehouse, as_of))
@@ -181,25 +197,23 @@ def publish_gold(warehouse: Warehouse, run_id: str, as_of=None) -> list[LoadResu
     if staged:
         warehouse.commit(run_id, *staged)
     warehouse.record(run_id, results)
+    warehouse.publish(PUBLISHED_TABLES)
     for name in GOLD_DATASETS:
-        warehouse.publish("gold", name)
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM gold.{name}")
     return results
 
 
 def publish_layers(warehouse: Warehouse, recreate: bool = False) -> list[tuple[str, str]]:
     """Make the current version of every bronze, silver and gold table readable in SQL as ``layer.table``.
 
-    Names that exist are pointed at the new version; with ``recreate`` they are
-    dropped first.  Returns the published names.
+    Every load does this at its end.  With ``recreate`` the names are dropped and
+    created again.  Returns the published names.
     """
-    names = [(layer, t) for layer in ("bronze", "silver") for t in BRONZE_TABLES] + [("gold", t) for t in GOLD_DATASETS]
-    for layer, table in names:
-        if (current := warehouse.current(layer, table)) is None:
-            raise LookupError(f"{layer}.{table} has no committed version under {warehouse.root}")
-        if recreate:
-            warehouse.unregister(layer, table)
-        warehouse.register(layer, table, current["path"])
-    return names
+    wanted = {name: columns for name, columns in PUBLISHED_TABLES.items() if name[0] != "history"}
+    if missing := wanted.keys() - warehouse.currents().keys():
+        raise LookupError(f"{sorted(missing)} have no committed version under {warehouse.root}")
+    warehouse.publish(wanted, recreate)
+    return list(wanted)
 
 
 def describe_columns(spark: SparkSession, names: list[tuple[str, str]]) -> DataFrame:
@@ -217,6 +231,84 @@ def describe_columns(spark: SparkSession, names: list[tuple[str, str]]) -> DataF
     return reduce(DataFrame.unionByName, described)
 
 
+def publish_history_star(warehouse: Warehouse, bronze: Bronze, run_id: str) -> DataFrame:
+    """Publish customer and product versions and the sales that refer to them, as ``history.*``.
+
+    The sales are matched with the versions as written; all three tables and their
+    names switch at once.  Returns the sales.
+    """
+    bronze = apply_requests(warehouse, bronze)
+    versions = {
+        "customer_versions": customer_history_dim(bronze.customers),
+        "product_versions": product_version_history_dim(bronze.products, bronze.categories),
+    }
+    staged = [warehouse.stage(df, "history", name, run_id) for name, df in versions.items()]
+    customers, products = (warehouse.spark.read.parquet(t.path) for t in staged)
+    staged.append(warehouse.stage(sales_at_versions(Silver(bronze).sales, customers, products), "history", "sales", run_id))
+    warehouse.commit(run_id, *staged)
+    warehouse.publish(PUBLISHED_TABLES)
+    return warehouse.spark.table("history.sales")
+
+
+# ----- erasure ------------------------------------------------------------
+
+class RewrittenBronze(StoredBronze):
+    """The stored bronze layer with some tables read from versions that aren't committed yet."""
+
+    def __init__(self, warehouse: Warehouse, staged: Mapping[str, StagedTable]):
+        super().__init__(warehouse)
+        self.staged = staged
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.staged[name].path) if name in self.staged else super().table(name)
+
+
+def erase_customers(warehouse: Warehouse, ids: DataFrame, run_id: str | None = None, as_of=None) -> tuple[list[tuple[str, str, int]], list[str]]:
+    """Erase the personal data of the customers in ``ids`` (column ``cst_id``) from every layer.
+
+    The requests are stored first, for later loads and for a job that starts again
+    after a stop.  Then the customer tables of bronze, silver and gold are written
+    anew and switch together; sales stay as they are, as customer keys don't
+    depend on personal data.  Last, the earlier versions go.  The library deletes
+    only what this ``warehouse`` object wrote.
+
+    Returns how many rows of each table belong to erased customers, and the
+    folders with earlier versions from other runs, which must be deleted by
+    whoever manages the storage.
+    """
+    run_id, spark = run_id or new_run_id(), warehouse.spark
+    tokens = request_tokens(ids.select("cst_id").distinct(), warehouse.table("bronze", "crm_cust_info"))
+    if warehouse.current(*REQUESTS):
+        tokens = tokens.union(warehouse.table(*REQUESTS)).distinct()
+    warehouse.write(tokens, *REQUESTS, run_id)
+
+    erased = apply_requests(warehouse, StoredBronze(warehouse))
+    bronze = {t: warehouse.stage(erased.table(t), "bronze", t, run_id) for t in PERSONAL_COLUMNS}
+    source = RewrittenBronze(warehouse, bronze)
+    silver = Silver(source, as_of=as_of, loaded_at=dt.datetime.now().replace(microsecond=0))
+    staged = [*bronze.values(), *(warehouse.stage(getattr(silver, SILVER_TABLES[t]), "silver", t, run_id) for t in PERSONAL_COLUMNS)]
+    customers, demographics, locations = (spark.read.parquet(t.path) for t in staged[3:])
+    staged.append(warehouse.stage(dim_customers(customers, demographics, locations), "gold", "dim_customers", run_id))
+    tables = {(t.layer, t.table_name) for t in staged}
+    counts = [(t.layer, t.table_name, matched_flag(spark.read.parquet(t.path), subject(t.layer, t.table_name), erased.tokens, F.col("token"), "theirs")
+               .where("theirs").count()) for t in staged]
+    if warehouse.current("history", "customer_versions"):
+        staged.append(warehouse.stage(customer_history_dim(source.customers), "history", "customer_versions", run_id))
+    for table in PERSONAL_COLUMNS:
+        if warehouse.current("quarantine", table):
+            lines = warehouse.table("quarantine", table).withColumn("__line", F.monotonically_increasing_id())
+            theirs = lines.select("__line", F.explode(rejected_subjects(table)).alias("token")).join(erased.tokens, "token", "left_semi")
+            marked = lines.join(theirs.select("__line", F.lit(True).alias("__erased")).distinct(), "__line", "left")
+            kept = marked.withColumn("raw_line", F.when(F.col("__erased").isNull(), F.col("raw_line"))).drop("__line", "__erased")
+            staged.append(warehouse.stage(kept, "quarantine", table, run_id))
+    warehouse.commit(run_id, *staged)
+    if warehouse.current_parts("silver", "customer_versions"):
+        merged = warehouse.partitioned_table("silver", "customer_versions", "bucket", CRM_CUST_INFO)
+        warehouse.write_partitions(erase(merged, "bronze", "crm_cust_info", erased.tokens), "silver", "customer_versions", run_id, "bucket")
+    warehouse.publish(PUBLISHED_TABLES)
+    return counts, warehouse.discard_superseded(tables | {(t.layer, t.table_name) for t in staged} | {("silver", "customer_versions")})
+
+
 def summarize_runs(audit: DataFrame) -> DataFrame:
     """Outcome, rows and elapsed time of each layer's load per run.
 
@@ -259,6 +351,8 @@ def upsert_customers(warehouse: Warehouse, batch: DataFrame, run_id: str) -> dic
     Only buckets that receive batch rows are rewritten; the others keep their
     current files.
     """
+    if requests := warehouse.current(*REQUESTS):
+        batch = erase(batch, "bronze", "crm_cust_info", warehouse.spark.read.parquet(requests["path"]))
     raw = batch.select(*CRM_CUST_INFO.fieldNames()).where(F.col("cst_id").isNotNull()).withColumn("bucket", customer_bucket())
     touched = [r["bucket"] for r in raw.select("bucket").distinct().collect()]
     current = warehouse.partitioned_table("silver", "customer_versions", "bucket", CRM_CUST_INFO, touched)
@@ -304,6 +398,7 @@ def build_load_silver(spark: SparkSession, source_dir: str, root: str | None = N
     """Cleanse the raw tables of ``source_dir`` (the bronze layer) into silver tables."""
     wh = Warehouse(spark, root or default_root(spark, source_dir))
     results = load_silver(wh, Bronze(spark, source_dir), new_run_id(), as_of)
+    wh.publish(PUBLISHED_TABLES)
     return _results_frame(spark, [(r.table_name, r.rows_written) for r in results], "table_name string, rows_written bigint")
 
 
@@ -352,3 +447,8 @@ def build_publish_layer_tables(spark: SparkSession, source_dir: str, root: str |
     wh = Warehouse(spark, root or default_root(spark, source_dir))
     refresh_warehouse(wh, Bronze(spark, source_dir), None, as_of)
     return describe_columns(spark, publish_layers(wh))
+
+
+def build_publish_history_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the historical star schema over ``source_dir`` and return its sales."""
+    return publish_history_star(Warehouse(spark, root or default_root(spark, source_dir)), Bronze(spark, source_dir), new_run_id())

@@ -53,3 +53,34 @@ COUNTRY = {"United States": ["US", "USA", "UNITED STATES"], "Germany": ["DE"]}
 
 # Prefix some ERP customer ids carry in front of the CRM customer number.
 ERP_CUSTOMER_PREFIX = "NAS"
+
+# Declared columns of every table that SQL users read, by layer and name.
+_TYPES = {"string": S, "long": L, "date": D, "timestamp_ntz": TS, "boolean": T.BooleanType()}
+_STAMP = "dwh_create_date timestamp_ntz"
+_DECLARED = {
+    ("silver", "crm_cust_info"): "cst_id long, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, "
+                                 f"cst_gndr string, cst_create_date date, {_STAMP}",
+    ("silver", "crm_prd_info"): "prd_id long, cat_id string, prd_key string, prd_nm string, prd_cost long, prd_line string, "
+                                f"prd_start_dt date, prd_end_dt date, {_STAMP}",
+    ("silver", "crm_sales_details"): "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, "
+                                     f"sls_due_dt date, sls_sales long, sls_quantity long, sls_price long, {_STAMP}",
+    ("silver", "erp_cust_az12"): f"cid string, bdate date, gen string, {_STAMP}",
+    ("silver", "erp_loc_a101"): f"cid string, cntry string, {_STAMP}",
+    ("silver", "erp_px_cat_g1v2"): f"id string, cat string, subcat string, maintenance string, {_STAMP}",
+    ("gold", "dim_customers"): "customer_key long, customer_id long, customer_number string, first_name string, last_name string, "
+                               "country string, marital_status string, gender string, birthdate date, create_date date",
+    ("gold", "dim_products"): "product_key long, product_id long, product_number string, product_name string, category_id string, "
+                              "category string, subcategory string, maintenance string, cost long, product_line string, start_date date",
+    ("gold", "fact_sales"): "order_number string, product_number string, customer_key long, order_date date, shipping_date date, "
+                            "due_date date, sales_amount long, quantity long, price long, product_key long",
+    ("history", "customer_versions"): "cst_id long, cst_key string, first_name string, last_name string, marital_status string, "
+                                      "gender string, valid_from date, valid_to date, is_current boolean",
+    ("history", "product_versions"): "product_number string, product_id long, product_name string, category_id string, category string, "
+                                     "subcategory string, maintenance string, cost long, product_line string, valid_from date, "
+                                     "valid_to date, is_current boolean",
+    ("history", "sales"): "order_number string, order_date date, sales_amount long, quantity long, customer_id long, "
+                          "customer_valid_from date, product_number string, product_valid_from date",
+}
+PUBLISHED_TABLES: dict[tuple[str, str], T.StructType] = (
+    {("bronze", table): schema for table, schema in BRONZE_SCHEMAS.items()}
+    | {name: _schema(*((column, _TYPES[kind]) for column, kind in map(str.split, columns.split(", ")))) for name, columns in _DECLARED.items()})

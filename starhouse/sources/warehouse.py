@@ -5,8 +5,8 @@ Each attempt to load a table writes to a folder of its own under
 ``<root>/_commits``.  Every log entry is a folder of its own too, so jobs that
 overlap never touch each other's entries.  Readers
 resolve a table through the log, so they never see a half-written table, a
-stopped run leaves the previous version current, and nothing is ever deleted
-(old versions stay until an operator expires them).  The load audit is an
+stopped run leaves the previous version current, and old versions stay until an
+operator expires them; only ``discard_superseded`` deletes any, and only its own.  The load audit is an
 append-only table ``<root>/_audit``.
 """
 
@@ -16,7 +16,7 @@ import datetime as dt
 import hashlib
 import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -85,6 +85,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # --- commit log ---------------------------------------------------------
     def _log(self, name: str, schema: T.StructType) -> DataFrame:
@@ -106,7 +107,9 @@ class Warehouse:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{self.root}/{name}/entry={uuid.uuid4().hex}")
 
     def _attempt(self, layer: str, table: str, run_id: str) -> str:
-        return f"{self.root}/{layer}/{table}/run={run_id}/attempt={uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{layer}/{table}/run={run_id}/attempt={uuid.uuid4().hex[:12]}"
+        self._written.add(path)
+        return path
 
     def current(self, layer: str, table: str) -> dict | None:
         """The latest committed version of a whole table, or None."""
@@ -116,6 +119,12 @@ class Warehouse:
         )
         return rows[0].asDict() if rows else None
 
+    def currents(self) -> dict[tuple[str, str], dict]:
+        """The latest committed version of every whole table."""
+        latest = self.commits().where("part IS NULL").groupBy("layer", "table_name").agg(
+            F.max_by(F.struct("run_id", "path", "rows"), F.struct("committed_at", "run_id")).alias("v"))
+        return {(r["layer"], r["table_name"]): r["v"].asDict() for r in latest.collect()}
+
     def current_parts(self, layer: str, table: str) -> list[dict]:
         """The latest committed version of every partition of a partitioned table.
 
@@ -227,34 +236,74 @@ class Warehouse:
         """Store rejected input lines of one table load."""
         return self.write(df, "quarantine", table, run_id)
 
-    def publish(self, layer: str, table: str, view_name: str | None = None) -> DataFrame:
-        """Expose the current version of a table to SQL users under stable names.
-
-        The table is registered in the catalog as ``<layer>.<table>`` (an
-        external Parquet table repointed to each new version) and as a
-        temporary view ``view_name`` (default: the table name).
+    # --- SQL names ----------------------------------------------------------
+    def publish(self, tables: Mapping[tuple[str, str], T.StructType], recreate: bool = False) -> list[tuple[str, str]]:
+        """Make the current version of tables readable in SQL as ``layer.table``, all of them switching at once.
+
+        ``tables`` declares the columns of each (layer, table); those without a
+        committed version are left out.  A name is a view that reads one version
+        of a stored table, and the view ``versions.current`` says which, for every
+        name.  Changing that one view is the only step readers see, and Spark
+        resolves it once per query, so no query mixes loads.  Names stay as they
+        are from load to load; with ``recreate``, or if a table's columns changed,
+        they are dropped and created again.  One job may publish at a time.
         """
-        cur = self.current(layer, table)
-        if cur is None:
-            raise LookupError(f"{layer}.{table} has no committed version under {self.root}")
-        self.register(layer, table, cur["path"])
-        df = self.spark.read.parquet(cur["path"])
-        df.createOrReplaceTempView(view_name or table)
-        return df
-
-    def unregister(self, layer: str, table: str) -> None:
-        """Remove the catalog entry ``<layer>.<table>``; the files stay, as does a table that others created as managed."""
+        spark = self.spark
+        found = {t: c["path"] for t, c in self.currents().items() if t in tables}
+        for database in ("versions", *dict.fromkeys(layer for layer, _ in found)):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        views, pointer = {}, "versions.current"
+        current = spark.table(pointer).first().asDict() if spark.catalog.tableExists(pointer) else {}
+        for (layer, table), path in found.items():
+            stored, columns = f"versions.`{layer}__{table}`", tables[layer, table]
+            version = hashlib.sha1(path.encode()).hexdigest()[:16]
+            exists = spark.catalog.tableExists(f"versions.{layer}__{table}")
+            if exists and not _same_columns(spark.table(stored).drop("version").schema, columns):
+                spark.sql(f"DROP TABLE {stored}")
+                exists, current = False, {k: v for k, v in current.items() if k != f"{layer}__{table}"}
+            if not exists:
+                declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+                spark.sql(f"CREATE TABLE {stored} ({declared}, version string) USING parquet PARTITIONED BY (version) "
+                          f"LOCATION '{self.root}/{layer}/{table}'")
+            spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS PARTITION (version = '{version}') LOCATION '{path}'")
+            current[f"{layer}__{table}"] = version
+            if recreate or not exists or not spark.catalog.tableExists(f"{layer}.{table}"):
+                views[layer, table] = (f"SELECT {', '.join(f'`{c}`' for c in columns.names)} FROM {stored} "
+                                       f"WHERE version = (SELECT `{layer}__{table}` FROM {pointer})")
+        if found:
+            values = ", ".join(f"'{version}' AS `{name}`" for name, version in current.items())
+            spark.sql(f"{'ALTER' if spark.catalog.tableExists(pointer) else 'CREATE'} VIEW {pointer} AS SELECT {values}")
+        for (layer, table), query in views.items():
+            self.unpublish(layer, table)
+            spark.sql(f"CREATE VIEW `{layer}`.`{table}` AS {query}")
+        return list(found)
+
+    def unpublish(self, layer: str, table: str) -> None:
+        """Remove the name ``layer.table``; the files stay, as does a table that others created as managed."""
         catalog = self.spark.catalog
-        if catalog.tableExists(f"{layer}.{table}") and catalog.getTable(f"{layer}.{table}").tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE `{layer}`.`{table}`")
+        if catalog.tableExists(f"{layer}.{table}") and (kind := catalog.getTable(f"{layer}.{table}").tableType) != "MANAGED":
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} `{layer}`.`{table}`")
 
-    def register(self, layer: str, table: str, path: str) -> None:
-        """Create or repoint the catalog table ``<layer>.<table>`` at ``path``."""
-        spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        name = f"`{layer}`.`{table}`"
-        if spark.catalog.tableExists(f"{layer}.{table}"):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(f"{layer}.{table}")
-        else:
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    # --- superseded versions --------------------------------------------------
+    def discard_superseded(self, tables: Collection[tuple[str, str]]) -> list[str]:
+        """Delete the versions of tables that are no longer current, as far as this object wrote them.
+
+        Returns the folders of superseded versions that other runs wrote.  They are
+        not touched here: whoever manages the storage has to delete them.
+        """
+        rows = self.commits().select("layer", "table_name", "path", "part").collect()
+        current = {c["path"] for c in self.currents().values()}
+        current |= {p["path"] for layer, table in tables for p in self.current_parts(layer, table)}
+        old = {r["path"] for r in rows if (r["layer"], r["table_name"]) in tables} - current
+        for path in sorted(self._written):
+            table = tuple(path.removeprefix(f"{self.root}/").split("/")[:2])
+            if table in tables and not any(c == path or c.startswith(f"{path}/") for c in current):
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                self._written.discard(path)
+                old = {o for o in old if o != path and not o.startswith(f"{path}/")}
+        return sorted(old)
+
+
+def _same_columns(a: T.StructType, b: T.StructType) -> bool:
+    return [(f.name, f.dataType) for f in a] == [(f.name, f.dataType) for f in b]
