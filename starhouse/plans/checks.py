@@ -144,14 +144,14 @@ def orphan_sales_customers(crm_sales_details: DataFrame, silver_customers: DataF
     return out.select("sls_ord_num", "sls_prd_key", "sls_cust_id")
 
 
-def _conformed_erp_ids(bronze: Bronze) -> DataFrame:
+def conformed_erp_ids(bronze: Bronze) -> DataFrame:
     demo = bronze.demographics.select(F.lit("erp_cust_az12").alias("table_name"), "cid", conformed_demographics_id().alias("conformed_id"))
     loc = bronze.locations.select(F.lit("erp_loc_a101").alias("table_name"), "cid", conformed_location_id().alias("conformed_id"))
     return demo.unionByName(loc)
 
 
 def orphan_erp_customers(bronze: Bronze, silver_customers: DataFrame) -> DataFrame:
-    return orphan_rows(_conformed_erp_ids(bronze), fold_key("conformed_id"), silver_customers, fold_key("cst_key"))
+    return orphan_rows(conformed_erp_ids(bronze), fold_key("conformed_id"), silver_customers, fold_key("cst_key"))
 
 
 def unused_categories(erp_px_cat_g1v2: DataFrame, silver_products: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def value_domains(bronze: Bronze) -> DataFrame:
 
 
 def erp_key_preview(bronze: Bronze, silver_customers: DataFrame) -> DataFrame:
-    ids = _conformed_erp_ids(bronze).where(F.col("cid").isNotNull()).distinct()
+    ids = conformed_erp_ids(bronze).where(F.col("cid").isNotNull()).distinct()
     flagged = matched_flag(ids, fold_key("conformed_id"), silver_customers, fold_key("cst_key"), "matches_crm")
     return flagged.select(
         "table_name", "cid", "conformed_id", "matches_crm",

@@ -14,7 +14,7 @@ import time
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -309,6 +309,31 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, run_id: str | None = N
     return counts, warehouse.discard_superseded(tables | {(t.layer, t.table_name) for t in staged} | {("silver", "customer_versions")})
 
 
+# ----- changes between loads ------------------------------------------------
+
+def row_values(df: DataFrame) -> Column:
+    """A row's values as text, in column order, without its load time."""
+    return F.array(*[F.col(c).cast("string") for c in df.columns if c != "dwh_create_date"])
+
+
+def table_changes(warehouse: Warehouse, earlier: str, later: str, layer: str = "silver") -> DataFrame:
+    """Rows that run ``later`` stored in more or fewer copies than run ``earlier``, per table of a layer.
+
+    Copies are counted with a sign before the shuffle, so both loads are read once
+    and equal rows cancel out.  A table that a run did not load counts as empty.
+    """
+    signed = []
+    for table in BRONZE_TABLES:
+        for run, sign in ((earlier, -1), (later, 1)):
+            if version := warehouse.committed(layer, table, run):
+                rows = warehouse.spark.read.parquet(version["path"])
+                signed.append(rows.select(F.lit(table).alias("table_name"), row_values(rows).alias("row_values"), F.lit(sign).cast("long").alias("n")))
+    if not signed:
+        raise LookupError(f"neither {earlier} nor {later} loaded a table of layer {layer}")
+    counted = reduce(DataFrame.unionByName, signed).groupBy("table_name", "row_values").agg(F.sum("n").alias("n")).where("n != 0")
+    return counted.select("table_name", "row_values", F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"))
+
+
 def summarize_runs(audit: DataFrame) -> DataFrame:
     """Outcome, rows and elapsed time of each layer's load per run.
 

@@ -7,7 +7,7 @@ definitions it needs as common table expressions.
 
 from __future__ import annotations
 
-from starhouse.plans import checks, gold, history, reports, silver
+from starhouse.plans import checks, gold, history, matching, reports, silver
 
 # Datasets that later SQL may read, in dependency order.
 VIEWS: dict[str, str] = {
@@ -30,7 +30,7 @@ VIEWS["quality_report"] = checks.QUALITY_REPORT_SQL
 
 VIEWS.update(reports.REFERENCE_VIEWS)
 
-QUERIES: dict[str, str] = {**reports.REFERENCE_SQL, **history.REFERENCE_SQL}
+QUERIES: dict[str, str] = {**reports.REFERENCE_SQL, **history.REFERENCE_SQL, **matching.REFERENCE_SQL}
 
 
 def statement(name: str) -> str:
