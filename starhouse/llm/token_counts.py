@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -10,55 +11,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPACE = "▁"
+SPACE = "\u2581"
 
 
-@cache
-def load_processor(model_path: str):
-    """One sentencepiece processor per Python worker, checked for stable word boundaries."""
-    from sentencepiece import SentencePieceProcessor
+class Splicer:
+    """A sentencepiece model, and where in a text its tokens never reach across.
 
-    processor = SentencePieceProcessor(model_file=model_path)
-    pieces = (processor.id_to_piece(i) for i in range(processor.get_piece_size()))
-    if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
-        raise ValueError(f"{model_path} has pieces that reach over a space after a word; chunks can't be spliced there")
-    return processor
+    That is before a space that follows a word, as no piece has a space after
+    another character, and on both sides of a character that no piece joins to
+    others, such as a line break or most Chinese characters.
+    """
 
+    def __init__(self, model_path: str):
+        from sentencepiece import SentencePieceProcessor
 
-def _token_starts(processor, text: str) -> np.ndarray:
-    return np.array([start for start, _ in processor.encode(text, return_type="offset_mapping")["offsets"]], dtype=np.int64)
+        self.processor = SentencePieceProcessor(model_file=model_path)
+        size = self.processor.get_piece_size()
+        pieces = [self.processor.id_to_piece(i) for i in range(size) if not (self.processor.is_byte(i) or self.processor.is_control(i))]
+        if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+            raise ValueError(f"{model_path} has pieces that reach over a space after a word; chunks can't be spliced there")
+        joined = "".join(map(re.escape, {" ", *(c for piece in pieces if len(piece) > 1 for c in piece)}))
+        # A model that changes characters before it encodes them is only spliced at spaces.
+        sample = "\ufb01\uff21\u2460\t\n"
+        alone = f"|(?<=[^{joined}])|(?=[^{joined}])" if self.processor.normalize(sample).endswith(sample) else ""
+        self.stable = re.compile(f"(?<=[^ {SPACE}])(?= ){alone}")
 
+    def token_starts(self, text: str) -> np.ndarray:
+        return np.array([start for start, _ in self.processor.encode(text, return_type="offset_mapping")["offsets"]], dtype=np.int64)
 
-def _common_boundary(text: str, start: int, end: int, left: np.ndarray, right: np.ndarray) -> int | None:
-    """First place in text[start+1:end] where both encodings start a token at a space that follows a word.
+    def common_boundary(self, text: str, start: int, end: int, left: np.ndarray, right: np.ndarray) -> int | None:
+        """First stable place in text[start+1:end] where both encodings start a token."""
+        return next((int(at) for at in np.intersect1d(left[(left > start) & (left < end)], right) if self.stable.match(text, at)), None)
 
-    No piece of the vocabulary reaches over such a place, so no merge does, and
-    the tokens on either side don't depend on what lies beyond it.
-    """
-    for at in np.intersect1d(left[(left > start) & (left < end)], right):
-        if text[at] == " " and text[at - 1] not in (" ", SPACE):
-            return int(at)
-    return None
+
+@cache
+def load_splicer(model_path: str) -> Splicer:
+    """One per Python worker."""
+    return Splicer(model_path)
 
 
-def count_in_chunks(processor, text: str, chunk: int, overlap: int) -> int:
+def count_in_chunks(model: Splicer, text: str, chunk: int, overlap: int) -> int:
     """Tokens of a text, encoded chunk by chunk and spliced where neighbouring encodings agree.
 
-    An overlap without a common boundary is doubled until it has one or reaches
-    the end of the text, so text without any space is encoded in one piece.
+    An overlap is doubled until it has a stable place, and so is a chunk, before
+    anything is encoded.  So time stays in proportion to the text, and a text
+    without any such place is encoded in one piece.
     """
+    def end_after(least: int, known: int) -> int:
+        """Where a chunk ends that has a stable place after ``known``."""
+        end = min(len(text), least)
+        while end < len(text) and not model.stable.search(text, known + 1, end):
+            end = min(len(text), 2 * end - known)
+        return end
+
     total, begin, counted_from = 0, 0, 0
-    end = min(len(text), chunk + overlap)
-    starts = _token_starts(processor, text[:end])
+    end = end_after(chunk + overlap, 0)
+    if end == len(text):
+        return len(model.processor.encode(text, return_type="numpy"))
+    starts = model.token_starts(text[:end])
     while end < len(text):
         shared, splice = overlap, None
         while splice is None:
-            following = end - shared if shared < end - begin else begin
-            next_end = min(len(text), end + chunk)
-            next_starts = _token_starts(processor, text[following:next_end]) + following
-            splice = _common_boundary(text, max(following, counted_from), end, starts, next_starts)
-            if splice is None and following == begin:
-                break
+            following = max(begin, end - shared)
+            if following == begin or model.stable.search(text, max(following, counted_from) + 1, end):
+                next_end = end_after(end + chunk, end)
+                next_starts = model.token_starts(text[following:next_end]) + following
+                splice = model.common_boundary(text, max(following, counted_from), end, starts, next_starts)
+                if following == begin:
+                    break
             shared *= 2
         if splice is not None:
             total += int(np.count_nonzero((starts >= counted_from) & (starts < splice)))
@@ -78,14 +98,15 @@ def count_tokens(documents: DataFrame, model_path: str, id_column: str = "doc_id
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = load_processor(model_path)
+        model = load_splicer(model_path)
+        processor = model.processor
         for batch in batches:
             counts = []
             for at in range(0, batch.num_rows, 64):
                 texts = [t or "" for t in batch.column(1).slice(at, 64).to_pylist()]
                 short = iter(processor.encode([t for t in texts if len(t) <= chunk], num_threads=1,
                                              return_type="numpy"))
-                counts += [len(next(short)) if len(t) <= chunk else count_in_chunks(processor, t, chunk, overlap)
+                counts += [len(next(short)) if len(t) <= chunk else count_in_chunks(model, t, chunk, overlap)
                            for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())],
                                              ["id", "n_bytes", "n_tokens"])

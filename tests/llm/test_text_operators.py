@@ -238,11 +238,28 @@ def test_repeated_bytes_match_brute_force(documents, rows):
 
 def test_chunked_token_counts_equal_whole_ones(documents, rows):
     path = tokenizer_file("piece_bpe_32k.model")
-    processor = token_counts.load_processor(path)
+    processor = token_counts.load_splicer(path).processor
     want = Counter((i, len(t.encode()), len(processor.encode(t))) for i, t in rows)
     assert Counter(tuple(r)[:3] for r in token_counts.count_tokens(documents, path, chunk=700, overlap=20).collect()) == want
 
 
+def test_texts_without_spaces_are_counted_in_proportion_to_their_length():
+    """Characters are counted as they are encoded: chunks of any size give the same count, and none is encoded many times."""
+    model = token_counts.load_splicer(tokenizer_file("piece_bpe_32k.model"))
+    encoded, starts = [], model.token_starts
+    model.token_starts = lambda text: encoded.append(len(text)) or starts(text)
+    try:
+        for letters in ("abcdefgh", "的一是不了人我在", "ab\n", "a", " ", "ab 的\n\t\u2581é😀  x."):
+            for size in (1, 50, 5000):
+                text = "".join(RNG.choices(letters, k=size))
+                for chunk, overlap in ((7, 2), (300, 16)):
+                    encoded.clear()
+                    assert token_counts.count_in_chunks(model, text, chunk, overlap) == len(model.processor.encode(text))
+                    assert sum(encoded) <= 4 * size
+    finally:
+        del model.token_starts
+
+
 def test_archives_round_trip(spark):
     html = ["<p>a</p>", None, "", "WARC/1.1\r\n\r\nx", "é" * 300, "<p>a</p>", "<p>a</p>"]
     pages = [(i, f"http://h{i % 3}.org/{i}?q" if i else None, h) for i, h in enumerate(html)]
