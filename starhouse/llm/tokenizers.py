@@ -7,8 +7,6 @@ import re
 from array import array
 from functools import cache
 
-import numpy as np
-
 # White space as the byte-level pre-tokenizer sees it, and letters that it never joins to the marks after them.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
@@ -29,6 +27,22 @@ def byte_letters() -> dict[int, int]:
 BYTE_LETTERS = byte_letters()
 
 
+class Memory(dict):
+    """Ids of words met so far; a new word is encoded when it is first asked for."""
+
+    def __init__(self, encode, older: Memory | None = None):
+        super().__init__()
+        self.encode, self.older, self.chars = encode, older or {}, 0
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        self.chars += len(word)
+        self[word] = ids
+        return ids
+
+
 class RememberingEncoder:
     """Cuts texts into words that are encoded independently, and remembers the ids of each.
 
@@ -37,73 +51,59 @@ class RememberingEncoder:
     is full.  That changes no result.
     """
 
+    letters = re.compile(f"[{LETTER}]+")
+
     def __init__(self, path: str, max_words: int = 600_000, max_chars: int = 16_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.max_words, self.max_chars = max_words, max_chars
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.chars = 0
+        self.known = Memory(self.encode_word)
 
-    def merge(self, words: list[str]) -> list[bytes]:
-        """Ids of words that the pre-tokenizer leaves whole, straight from the model's merges."""
-        # The byte 0xff is in no UTF-8 text, so it can stand between words.
-        written = "\udcff".join(words).encode("utf-8", "surrogateescape").decode("latin-1").translate(BYTE_LETTERS)
-        return [array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes() for word in written.split("\xff")] if words else []
+    def is_plain(self, word: str) -> bool:
+        """Letters only, which pre-tokenizers leave whole."""
+        return word.isalpha() and (word.isascii() or self.letters.fullmatch(word) is not None)
+
+    def merge(self, word: str) -> bytes:
+        """Ids of a word that the pre-tokenizer leaves whole, straight from the model's merges."""
+        written = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+
+    def merge_any(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def split(self, text: str) -> list[str]:
         raise NotImplementedError
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_word(self, word: str) -> bytes:
         raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.max_words or self.chars > self.max_chars:
-            self.known, self.older, self.chars = {}, self.known, 0
-        split = [self.split(text) for text in texts]
-        unknown = set().union(*split).difference(self.known)
-        self.known.update((word, self.older[word]) for word in unknown.intersection(self.older))
-        new = list(unknown.difference(self.older))
-        self.known.update(zip(new, self.encode_words(new), strict=True))
-        self.chars += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > self.max_words or self.known.chars > self.max_chars:
+            self.known.older = {}
+            self.known = Memory(self.encode_word, self.known)
+        return [b"".join(map(self.known.__getitem__, self.split(text))) for text in texts]
 
 
 class WordEncoder(RememberingEncoder):
-    """For a tokenizer whose pre-tokenizer drops white space.
+    """For a tokenizer that drops white space and puts letters in lower case.
 
-    Such a tokenizer never joins characters across a space or line break, so the
-    ids of a text are those of its words in turn.
+    Such a tokenizer never joins characters across a space or line break, nor
+    letters and a mark after them, so the ids of a text are those of its words in turn.
     """
 
-    plain = re.compile(f"([{LETTER}]+)([{MARKS}]?)")
-
-    def __init__(self, path: str, **memory: int):
-        super().__init__(path, **memory)
-        self.marks = dict(zip(["", *MARKS], [b"", *self.merge([*MARKS])], strict=True))
-
     def split(self, text: str) -> list[str]:
         return text.replace("\n", " ").split(" ")
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Letters with at most a mark after them are only put in lower case before they are merged."""
-        parts = {word: match.groups() for word in words if (match := self.plain.fullmatch(word))}
-        letters = list({letters.lower() for letters, _ in parts.values()})
-        merged = dict(zip(letters, self.merge(letters), strict=True))
-        ids = {word: merged[letters.lower()] + self.marks[mark] for word, (letters, mark) in parts.items()}
-        other = [word for word in words if word not in parts]
-        ids.update(zip(other, self.encode_any(other), strict=True))
-        return [ids[word] for word in words]
-
-    def encode_any(self, words: list[str]) -> list[bytes]:
-        # One call for all words; each takes the tokens that start between it and the next.
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, dtype="<u4").tobytes()
-        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
-        cuts = (4 * np.searchsorted([start for start, _ in encoding.offsets], begins)).tolist()
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+    def encode_word(self, word: str) -> bytes:
+        if word[-1:] in MARKS and self.is_plain(word[:-1]):
+            return self.known[word[:-1].lower()] + self.known[word[-1:]] if len(word) > 1 else self.merge_any(word)
+        if self.is_plain(word):
+            lower = word.lower()
+            return self.merge(word) if lower == word else self.known[lower]
+        return self.merge_any(word)
 
 
 class ByteLevelEncoder(RememberingEncoder):
@@ -114,8 +114,7 @@ class ByteLevelEncoder(RememberingEncoder):
     place.  A text that spells a special token goes to the tokenizer whole.
     """
 
-    words = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])|\n(?=[^{SPACE}])| ?[{LETTER}]+(?=[{SPACE}{MARKS}]|$)|[{SPACE}]?[^{SPACE}]+|[{SPACE}]+")
-    plain = re.compile(f" ?[{LETTER}]+")
+    words = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])|\\n(?=[^{SPACE}])| ?[{LETTER}]+(?=[{SPACE}{MARKS}]|$)|[{SPACE}]?[^{SPACE}]+|[{SPACE}]+")
 
     def __init__(self, path: str, **memory: int):
         super().__init__(path, **memory)
@@ -124,14 +123,8 @@ class ByteLevelEncoder(RememberingEncoder):
     def split(self, text: str) -> list[str]:
         return [text] if any(token in text for token in self.special) else self.words.findall(text)
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Letters with or without a space before them are merged directly; the tokenizer takes the rest apart first."""
-        plain = [word for word in words if self.plain.fullmatch(word)]
-        ids = dict(zip(plain, self.merge(plain), strict=True))
-        other = [word for word in words if word not in ids]
-        encodings = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        ids.update((word, array("I", found.ids).tobytes()) for word, found in zip(other, encodings, strict=True))
-        return [ids[word] for word in words]
+    def encode_word(self, word: str) -> bytes:
+        return self.merge(word) if self.is_plain(word.removeprefix(" ")) else self.merge_any(word)
 
 
 @cache
