@@ -39,6 +39,14 @@ def build_stream_daily_sales(spark: SparkSession, source_dir: str, root: str | N
     return st.daily_sales_table(wh)
 
 
+def build_stream_quality_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    home = stream_home(spark, source_dir, "quality_alerts", root)
+    wh = Warehouse(spark, f"{home}/warehouse")
+    sales = st.parquet_stream(spark, table_files(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
+    st.wait(st.start_quality_alerts(spark, sales, wh, f"{home}/checkpoint"))
+    return st.quality_alerts_table(wh)
+
+
 def build_stream_order_totals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     home = stream_home(spark, source_dir, "order_totals", root)
     wh = Warehouse(spark, f"{home}/warehouse")

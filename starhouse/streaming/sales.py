@@ -16,16 +16,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starhouse.plans.checks import row_rules
 from starhouse.plans.jobs import stored_customers, upsert_customers
 from starhouse.plans.reports import order_totals
-from starhouse.plans.silver import cleansed_sales_columns
+from starhouse.plans.silver import cleansed_sales, cleansed_sales_columns
 from starhouse.schemas import CRM_CUST_INFO, CRM_SALES_DETAILS
 from starhouse.sources.csv_ingest import data_lines, parse_lines, split_good_and_bad
 from starhouse.sources.warehouse import Warehouse
@@ -124,6 +127,58 @@ def daily_sales_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("gold", "daily_sales")
 
 
+# ----- quality alerts -----------------------------------------------------
+
+USUAL_DAYS = 28
+USUAL_DEVIATIONS = 3
+
+
+def daily_bad_lines(sales: DataFrame) -> DataFrame:
+    """Raw sales lines per day and how many break a row rule of the quality report.
+
+    A line's day is its order date, else its ship date, else its due date; lines
+    without a valid one are left out.
+    """
+    dates = [cleansed_sales()[c] for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
+    broken = reduce(or_, [condition for conditions in row_rules("crm_sales_details").values() for condition in conditions])
+    lines = sales.select(F.coalesce(*dates).alias("day"), broken.alias("is_bad")).where("day IS NOT NULL")
+    return lines.groupBy("day").agg(F.count(F.lit(1)).alias("lines"), F.count_if("is_bad").alias("bad_lines"))
+
+
+def quality_alerts(daily: DataFrame) -> DataFrame:
+    """Days whose share of bad lines lies outside the range usual on the ``USUAL_DAYS`` days with lines before.
+
+    The window runs over one row per calendar day, however many lines there are.
+    """
+    before = Window.orderBy("day").rowsBetween(-USUAL_DAYS, -1)
+    share = F.col("bad_share")
+    # Equal shares are their own mean; a sum divided again could miss it by a rounding error.
+    mean = F.when(F.min(share).over(before) == F.max(share).over(before), F.min(share).over(before)).otherwise(F.avg(share).over(before))
+    judged = daily.withColumn("bad_share", F.col("bad_lines") / F.col("lines")).select(
+        "*", mean.alias("usual_share"), F.stddev_pop(share).over(before).alias("deviation"), F.count("*").over(before).alias("days"))
+    outside = F.abs(share - F.col("usual_share")) > USUAL_DEVIATIONS * F.col("deviation")
+    return judged.where((F.col("days") == USUAL_DAYS) & outside).drop("days")
+
+
+def start_quality_alerts(spark: SparkSession, sales: DataFrame, warehouse: Warehouse, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep the ``sales_quality_alerts`` gold table current.
+
+    Late lines change their own day and the usual range of later ones, so every
+    micro-batch judges all days again, from counts the stream keeps per day, and
+    replaces the table.  Alerts can thus be added, corrected and withdrawn, and
+    a batch repeated after a stop repeats no alert.
+    """
+    def write(daily: DataFrame, batch_id: int) -> None:
+        run = f"batch-{batch_id}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+        warehouse.write(quality_alerts(daily), "gold", "sales_quality_alerts", run)
+    return _run(daily_bad_lines(sales).writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+
+
+def quality_alerts_table(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table("gold", "sales_quality_alerts")
+
+
 # ----- order totals -------------------------------------------------------
 
 ORDER_TOTALS_SCHEMA = T.StructType([

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import statistics
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from starhouse.plans.reports import order_totals
@@ -105,3 +109,61 @@ def test_order_totals_take_late_lines_and_survive_a_restart(spark, sf0001, scrat
         _split_parquet(raw, landing, 3, only=files)
         st.wait(st.start_order_totals(spark, st.parquet_stream(spark, f"{landing}/*", CRM_SALES_DETAILS, 2), wh, f"{scratch}/ck"))
     assert _rows(st.order_totals_table(wh)) == _rows(order_totals(silver_from(spark, sf0001).sales))
+
+
+def _alerts_by_definition(raw):
+    """Alerts worked out line by line from the raw sales rows."""
+    def date_of(number):
+        try:
+            return dt.datetime.strptime(str(number), "%Y%m%d").date() if number and 10_000_000 <= number <= 99_999_999 else None
+        except ValueError:
+            return None
+
+    days = defaultdict(list)
+    for r in raw.collect():
+        dates = [r["sls_order_dt"], r["sls_ship_dt"], r["sls_due_dt"]]
+        day = next((d for d in map(date_of, dates) if d), None)
+        text = [r["sls_ord_num"], r["sls_prd_key"]]
+        is_bad = (any(v is None or v < 0 for v in (r["sls_sales"], r["sls_quantity"], r["sls_price"]))
+                  or any(v is not None and date_of(v) is None for v in dates)
+                  or any(None not in (dates[0], later) and later < dates[0] for later in dates[1:])
+                  or any(v is not None and v != v.strip(" ") for v in text))
+        if day:
+            days[day].append(is_bad)
+    shares = {day: sum(bad) / len(bad) for day, bad in sorted(days.items())}
+    alerts = {}
+    for i, (day, share) in enumerate(shares.items()):
+        before = list(shares.values())[i - 28:i] if i >= 28 else []
+        if before and abs(share - statistics.fmean(before)) > 3 * statistics.pstdev(before):
+            alerts[day] = (len(days[day]), sum(days[day]), share, statistics.fmean(before), statistics.pstdev(before))
+    return alerts
+
+
+def test_quality_alerts_follow_late_lines_and_survive_restarts(spark, sf0001, scratch):
+    raw = Bronze(spark, sf0001).sales
+    landing, wh = f"{scratch}/landing", Warehouse(spark, f"{scratch}/wh")
+
+    def run():
+        stream = st.parquet_stream(spark, f"{landing}/*", CRM_SALES_DETAILS, 1)
+        st.wait(st.start_quality_alerts(spark, stream, wh, f"{scratch}/ck"))
+        rows = st.quality_alerts_table(wh).collect()
+        assert len({r["day"] for r in rows}) == len(rows)
+        return {r["day"]: tuple(r)[1:] for r in rows}
+
+    # Lines are spread over the files by chance, so each file brings late lines for most days.
+    _split_parquet(raw, landing, 3, only=[0])
+    early = run()
+    _split_parquet(raw, landing, 3, only=[1, 2])
+    expected = _alerts_by_definition(raw)
+    assert early.keys() - expected.keys() and expected.keys() - early.keys()
+    for _ in range(2):  # the second run finds no new file
+        got = run()
+        assert got.keys() == expected.keys()
+        assert all(got[day] == pytest.approx(expected[day]) for day in expected)
+
+
+def test_equal_shares_are_usual(spark):
+    first = dt.date(2024, 1, 1)
+    rows = [(first + dt.timedelta(days=i), 10, 1) for i in range(40)] + [(first + dt.timedelta(days=40), 10, 2)]
+    alerts = st.quality_alerts(spark.createDataFrame(rows, "day date, lines long, bad_lines long")).collect()
+    assert [tuple(r) for r in alerts] == [(first + dt.timedelta(days=40), 10, 2, 0.2, 0.1, 0.0)]
