@@ -7,10 +7,11 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.expressions import with_numbered_columns
 from starhouse.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE = 52  # low bits of the seeded order within one of a pattern's 4096 slices
+SLICE_ROWS = 1024  # documents of a pattern that a slice of its seeded order holds on average, or fewer
 
 
 def capped_targets(sizes: dict, weights: dict, total: float, cap: float) -> dict:
@@ -96,14 +97,16 @@ def choose_copies(sized: DataFrame, given: dict[str, int], totals: dict[str, int
     spark = sized.sparkSession
     keyed = sized.withColumn("_key", F.xxhash64(F.lit(seed), id_column))
     groups = scratch.save(keyed.where("_size > 0").groupBy("_pattern", "_key").agg(F.sum("_size").alias("_whole")), "groups")
-    lowest, last = -(1 << 63 - SLICE), (1 << 63 - SLICE) - 1
+    # The order is cut into equal ranges of keys, so many that one of them is a small, bounded set of documents.
+    bits = 64 - max(12, int(groups.count() / SLICE_ROWS).bit_length())
+    lowest, last = -(1 << 63 - bits), (1 << 63 - bits) - 1
     taken: dict[str, list] = {p: [] for p in given if totals[p]}
     copies = {p: given[p] // totals[p] for p in taken}
     missing = {p: (lowest, given[p] % totals[p]) for p in taken if given[p] % totals[p]}  # next slice, words left
     earlier = "PARTITION BY _pattern ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     while missing:
         plan = spark.createDataFrame([(p, *m) for p, m in missing.items()], "_pattern string, _begin long, _left long")
-        fitting = (groups.withColumn("_slice", F.shiftright("_key", SLICE)).join(F.broadcast(plan), "_pattern")
+        fitting = (groups.withColumn("_slice", F.shiftright("_key", bits)).join(F.broadcast(plan), "_pattern")
                    .where("_slice >= _begin AND _whole <= _left"))
         sums = fitting.groupBy("_pattern", "_slice", "_left").agg(F.sum("_whole").alias("_sum")).withColumn(
             "_before", F.expr(f"coalesce(sum(_sum) OVER ({earlier}), 0)"))
@@ -121,15 +124,15 @@ def choose_copies(sized: DataFrame, given: dict[str, int], totals: dict[str, int
                 del missing[p]
                 continue
             end, before = crossed.get(p, (last + 1, found[p][1] if p in found else 0))
-            taken[p].append((begin << SLICE, (end << SLICE) - 1, left))
+            taken[p].append((begin << bits, (end << bits) - 1, left))
             left -= before
             if p in crossed:
-                ranges, left = fill_in_order(sorted(inside[p]), end << SLICE, (end + 1 << SLICE) - 1, left)
+                ranges, left = fill_in_order(sorted(inside[p]), end << bits, (end + 1 << bits) - 1, left)
                 taken[p] += ranges
             missing[p] = (end + 1, left)
             if end >= last:
                 missing[p] = (lowest, left)
-            if not left or end >= last and copies[p] + sum(t[0] == lowest << SLICE for t in taken[p]) >= max_copies:
+            if not left or end >= last and copies[p] + sum(t[0] == lowest << bits for t in taken[p]) >= max_copies:
                 del missing[p]
     steps = spark.createDataFrame([(p, copies[p], taken[p]) for p in taken],
                                   "_pattern string, _times long, _taken array<struct<first: long, last: long, largest: long>>")
@@ -184,8 +187,9 @@ def mix_sources(documents: DataFrame, targets_of=default_targets, members: Colum
 def take_documents(documents: DataFrame, mixed: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The mix itself: each document as many times as ``mixed`` says, with its own columns."""
     copies = mixed.where("copies > 0").groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = documents.join(copies, documents[id_column].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
+    rows, own_id = with_numbered_columns(documents, id_column)
+    taken = rows.join(copies, F.col(own_id).eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*rows.columns).toDF(*documents.columns)
 
 
 def build_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

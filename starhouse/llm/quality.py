@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.expressions import let
+from starhouse.llm.expressions import let, with_numbered_columns
 from starhouse.llm.scratch import Scratch
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -23,7 +23,8 @@ COMMON_WORDS = {
 
 # Usual make-up of running text, in parts of 10,000: characters that are letters, digits, symbols,
 # punctuation and white space, by language ("" for any other); and words that are one of
-# COMMON_WORDS, in that order, or another.  Summed over 8,900 web texts without those far from the median.
+# COMMON_WORDS, in that order, or another.  Measured on generated sample documents, not on a published
+# corpus: where real texts differ, pass the shares that ``usual_shares`` finds in texts you trust.
 USUAL_CHARS = {
     "en": [8086, 5, 3, 237, 1669],
     "fr": [8085, 7, 2, 239, 1668],
@@ -107,9 +108,30 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda t, x: t + x), F.lit(0.0)))
 
 
+def usual_shares(trusted: DataFrame, text_column: str = "text", language_column: str = "lang") -> tuple[dict, dict]:
+    """Measure ``usual_chars`` and ``usual_words`` for ``judge_quality`` on texts known to be good.
+
+    Every text weighs by its length.  Languages without COMMON_WORDS count only for
+    the characters usual in any language; languages without texts are left out.
+    """
+    rows, text, language = with_numbered_columns(trusted.select(text_column, language_column), text_column, language_column)
+    features = text_features(rows, text, language)
+    sums = {}
+    for bins in ("char_bins", "word_bins"):
+        totals = features.select(language, F.posexplode(bins)).groupBy(language, "pos").agg(F.sum("col")).collect()
+        sums[bins] = {}
+        for name, at, total in totals:
+            for group in {name if name in COMMON_WORDS else "", ""}:
+                row = sums[bins].setdefault(group, [0] * (5 if bins == "char_bins" else 17))
+                row[at] += total
+    shares = lambda counts: {name: [round(10_000 * n / max(sum(row), 1)) for n in row] for name, row in counts.items()}
+    return shares(sums["char_bins"]), {name: row for name, row in shares(sums["word_bins"]).items() if name}
+
+
 def judge_quality(documents: DataFrame, text_column: str = "text", language_column: str = "lang",
                   max_char_distance: float = 0.3, max_word_distance: float = 0.28, min_words: int = 50,
-                  min_words_for_histogram: int = 100) -> DataFrame:
+                  min_words_for_histogram: int = 100, usual_chars: dict[str, list[int]] | None = None,
+                  usual_words: dict[str, list[int]] | None = None) -> DataFrame:
     """Add counts and a verdict to every document; no row is dropped.
 
     A text fails the base rules with under ``min_words`` words or over half of
@@ -117,8 +139,8 @@ def judge_quality(documents: DataFrame, text_column: str = "text", language_colu
     of letters, digits, symbols, punctuation and white space lie further than
     ``max_char_distance`` from its language's, or its shares of common words
     further than ``max_word_distance``; the second rule needs
-    ``min_words_for_histogram`` words.  The references are fixed (``USUAL_CHARS``
-    and ``USUAL_WORDS``), so a verdict depends on the document alone.
+    ``min_words_for_histogram`` words.  The references are given (by default
+    ``USUAL_CHARS`` and ``USUAL_WORDS``), so a verdict depends on the document alone.
 
     A null text has no words and fails.  A null or unknown language has no
     reference for its common words and is compared with the characters usual in
@@ -128,22 +150,23 @@ def judge_quality(documents: DataFrame, text_column: str = "text", language_colu
     columns of those names are replaced.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "char_distance",
-             "word_distance", "kept", "char_bins", "word_bins"]
+             "word_distance", "kept"]
     keep = [c for c in documents.columns if c not in added]
-    counted = text_features(documents.select(*keep, F.col(language_column).alias("_language")), text_column, "_language").withColumn(
+    rows, text, language = with_numbered_columns(documents.select(*keep), text_column, language_column)
+    counted = text_features(rows, text, language).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     features = Scratch(documents.sparkSession).save(counted, "features")
 
     def usual(shares: dict[str, list[int]]) -> Column:
-        case = reduce(lambda case, lang: case.when(F.col("_language") == lang, F.lit(shares[lang])), COMMON_WORDS, F.when(F.lit(False), F.lit([0])))
+        case = reduce(lambda case, lang: case.when(F.col(language) == lang, F.lit(shares[lang])), sorted(shares.keys() - {""}), F.when(F.lit(False), F.lit([0])))
         return case.otherwise(F.lit(shares[""])) if "" in shares else case
 
     verdict = (F.coalesce(F.col("char_distance") <= max_char_distance, F.lit(True))
                & ((F.col("n_words") < min_words_for_histogram) | F.coalesce(F.col("word_distance") <= max_word_distance, F.lit(True))))
-    return (features.withColumn("char_distance", jensen_shannon_distance(F.col("char_bins"), usual(USUAL_CHARS)))
-            .withColumn("word_distance", jensen_shannon_distance(F.col("word_bins"), usual(USUAL_WORDS)))
+    return (features.withColumn("char_distance", jensen_shannon_distance(F.col("char_bins"), usual(usual_chars or USUAL_CHARS)))
+            .withColumn("word_distance", jensen_shannon_distance(F.col("word_bins"), usual(usual_words or USUAL_WORDS)))
             .withColumn("kept", ~F.col("base_failed") & verdict)
-            .select(*keep, *added[:9]))
+            .select(*rows.columns, *added).toDF(*keep, *added))
 
 
 def build_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

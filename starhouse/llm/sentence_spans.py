@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from starhouse.llm.expressions import with_numbered_columns
 from starhouse.llm.repeated_bytes import merge_ranges, sliding
 from starhouse.llm.scratch import Scratch
 
@@ -146,12 +147,13 @@ def remove_repeated_passages(documents: DataFrame, run: int = 3, min_chars: int
     if min_words < GRAM:
         raise ValueError(f"min_words must be at least {GRAM}")
     keep = [c for c in documents.columns if c not in ("n_sentences", "n_removed")]
-    keyed = documents.select(*keep).withColumn("_key", F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash")))
+    rows, id_column, text_column = with_numbered_columns(documents.select(*keep), id_column, text_column)
+    keyed = rows.withColumn("_key", F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash")))
     scratch = Scratch(documents.sparkSession)
     spans = scratch.save(repeated_spans(keyed.withColumn("_text", F.col(text_column)), run, min_chars, min_words, scratch), "cuts")
     joined = (keyed.join(spans, "_key", "left").withColumn("n_sentences", F.size(split_sentences(F.col(text_column))).cast("long"))
               .withColumn("n_removed", F.lit(0).cast("long")).withColumn(text_column, F.col(text_column).cast("binary"))
-              .select(*keep, "n_sentences", "n_removed", "_spans"))
+              .select(*rows.columns, "n_sentences", "n_removed", "_spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +174,8 @@ def remove_repeated_passages(documents: DataFrame, run: int = 3, min_chars: int
             table = table.set_column(table.column_names.index("n_removed"), "n_removed", pa.array(removed, pa.int64()))
             yield from table.drop_columns("_spans").to_batches()
 
-    return joined.mapInArrow(cut, StructType(joined.schema.fields[:-1])).withColumn(text_column, F.col(text_column).cast("string"))
+    result = joined.mapInArrow(cut, StructType(joined.schema.fields[:-1])).withColumn(text_column, F.col(text_column).cast("string"))
+    return result.toDF(*keep, "n_sentences", "n_removed")
 
 
 def build_deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
