@@ -6,6 +6,9 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starhouse.plans import insights, jobs, matching, predictions
@@ -42,6 +45,23 @@ def test_churn_scores_foresee_who_leaves(spark, sf0001, odd_dir):
     assert predictions.customer_churn_scores(sales.limit(0)).count() == 0
 
 
+def test_churn_scores_in_a_session_that_observes_metrics(spark, sf0001):
+    seen = Observation()
+    spark.range(10).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 10}
+    scores = predictions.build_customer_churn_scores(spark, sf0001).collect()
+    assert scores and all(0 <= r["churn_score"] <= 1 for r in scores)
+
+
+def test_churn_probability_is_the_models(spark):
+    habits = spark.createDataFrame([(float(i % 2), *[float(i * k % 7) for k in range(1, 6)]) for i in range(40)], ["label", *predictions.HABITS])
+    features = VectorAssembler(inputCols=predictions.HABITS, outputCol="features").transform(habits)
+    for rows in (features, features.where("label = 1"), features.where("label = 0")):
+        model = LogisticRegression(regParam=0.001).fit(rows)
+        for r in features.withColumn("score", predictions.churn_probability(model)).collect():
+            assert r["score"] == pytest.approx(model.predictProbability(r["features"])[1])
+
+
 def test_recommendations_are_open_products_that_get_bought(spark, sf001):
     silver = silver_from(spark, sf001)
     found = defaultdict(list)
