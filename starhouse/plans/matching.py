@@ -39,11 +39,12 @@ def likely_customer_matches(orphans: DataFrame, erp_ids: DataFrame, silver_custo
     """
     ids = orphans.select("table_name", fold_key("conformed_id").alias("conformed_id")).where("conformed_id IS NOT NULL").distinct()
     customers = silver_customers.select(F.col("cst_id").alias("customer_id"), fold_key("cst_key").alias("customer_number")).where("customer_number IS NOT NULL")
-    part = lambda df, text: df.select("*", F.explode(with_a_character_less(text)).alias("part"))
-    pairs = (part(ids, "conformed_id").join(part(customers, "customer_number"), "part").where(is_one_edit("conformed_id", "customer_number"))
+    part = lambda df, text: df.select("*", F.explode(with_a_character_less(text)).alias("text")).withColumn("part", F.xxhash64("text")).drop("text")
+    # Every text has about as many parts as characters, which size estimates don't foresee: never broadcast them.
+    pairs = (part(ids, "conformed_id").join(part(customers, "customer_number").hint("merge"), "part").where(is_one_edit("conformed_id", "customer_number"))
              .select("table_name", "conformed_id", "customer_id", "customer_number").distinct())
     row_of = lambda number: F.concat_ws(":", "table_name", number)
-    own = matched_flag(pairs, row_of("customer_number"), erp_ids.where("conformed_id IS NOT NULL"), row_of(fold_key("conformed_id")), "has_own_row")
+    own = matched_flag(pairs.hint("merge"), row_of("customer_number"), erp_ids.where("conformed_id IS NOT NULL"), row_of(fold_key("conformed_id")), "has_own_row")
     counts = pairs.groupBy("table_name", "conformed_id").agg(F.count("*").alias("candidates"))
     return own.join(counts, ["table_name", "conformed_id"]).select(
         "table_name", "conformed_id", "customer_id", "customer_number", "has_own_row", "candidates")

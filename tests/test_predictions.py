@@ -114,6 +114,13 @@ def test_likely_matches_equal_all_pairs(spark, sf0001, sf001, odd_dir):
         assert_matches_reference(matching.build_likely_customer_matches(spark, folder), folder, "likely_customer_matches")
 
 
+def test_parts_of_texts_are_not_broadcast(spark, sf0001, capsys):
+    """There are many more of them than Spark expects, so its estimate would put them all into the driver's memory."""
+    matching.build_likely_customer_matches(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [part#" in plan and "BroadcastHashJoin [part#" not in plan
+
+
 def test_one_edit(spark):
     """Ids made up for the test."""
     customers = spark.createDataFrame([(1, "AB12"), (2, "ab21 "), (3, "AB1"), (4, None), (5, "É12"), (6, ""), (7, "AB12")], "cst_id long, cst_key string")
