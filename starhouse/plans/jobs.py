@@ -119,7 +119,9 @@ def ingest_table(
             staged = warehouse.stage(accepted, "bronze", table, run_id)
             rows, bad, rejected = staged.rows, int(seen.get["rejected"]), none_rejected
             if bad:
-                warehouse.quarantine(split_good_and_bad(parsed, schema).rejected, table, run_id)
+                # Spark moves no filter below an observation; without one it would parse every line again in the filter.
+                observed = parsed.observe(Observation(), F.count("reason").alias("rejected"))
+                warehouse.quarantine(split_good_and_bad(observed, schema).rejected, table, run_id)
                 rejected = warehouse.table("quarantine", table)
             if max_errors is not None and bad > max_errors:
                 raise TooManyRejects(f"{table}: {bad} rejected lines (limit {max_errors})")

@@ -67,7 +67,7 @@ class ParsedLines:
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """All lines with typed columns, a field count and a reject reason (null when good)."""
     n = len(schema.fields)
-    fields = F.split(F.col("raw_line"), ",", -1)
+    fields = F.col("fields")
     typed = []
     bad_type = F.lit(False)
     for i, f in enumerate(schema.fields):
@@ -76,7 +76,8 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         typed.append(value.alias(f.name))
         bad_type = bad_type | (text.isNotNull() & (text != F.lit("")) & value.isNull())
     reason = F.when(F.size(fields) != n, F.lit("field_count")).when(bad_type, F.lit("type"))
-    return lines.select("raw_line", "source_file", *typed, reason.alias("reason"))
+    split = lines.select("raw_line", "source_file", F.split("raw_line", ",", -1).alias("fields"))
+    return split.select("raw_line", "source_file", *typed, reason.alias("reason"))
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
