@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starhouse.plans import gold, silver
+from starhouse.plans.gold import gold_from
 from tests.compare import assert_matches_reference
 
 STAMP = ("dwh_create_date",)
@@ -57,3 +58,13 @@ def test_int_dates_extremes(spark):
     assert got[20200229] == dt.date(2020, 2, 29) and got[99991231] == dt.date(9999, 12, 31)
     assert got[10000101] == dt.date(1000, 1, 1)
     assert all(got[v] is None for v in vals if v not in (20200229, 99991231, 10000101))
+
+
+def test_sales_without_customer_columns_meet_only_repeated_customers(spark, sf0001, odd_dir):
+    for folder in (sf0001, odd_dir):
+        star = gold_from(spark, folder)
+        for keys in (False, True):
+            sales = star.sales_with(["category"], keys=keys)
+            with_all = gold_from(spark, folder).sales_with(["category"], ["customer_id"], keys=keys).select(sales.columns)
+            assert sales.exceptAll(with_all).isEmpty() and with_all.exceptAll(sales).isEmpty()
+        assert 0 < star.repeated_customers.distinct().count() < star.silver.customers.count() / 2
