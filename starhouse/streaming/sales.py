@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starhouse.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from starhouse.plans.checks import row_rules
 from starhouse.plans.jobs import stored_customers, upsert_customers
 from starhouse.plans.reports import order_totals
@@ -217,32 +218,39 @@ def order_totals_table(warehouse: Warehouse) -> DataFrame:
 
 # ----- deduplication ------------------------------------------------------
 
-def distinct_lines(sales: DataFrame) -> DataFrame:
-    """Every distinct sales line with the first and last micro-batch time it was seen.
+def first_lines(sales: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Every distinct sales line (nulls compare equal) that isn't among ``seen``.
 
-    A streaming aggregate over all nine columns (nulls compare equal): it
-    combines copies map-side before the shuffle, so a large group of
-    identical lines does not land on one task, and its state, kept in the
-    checkpoint, remembers every line across restarts.  In update mode a line
-    is output whenever it appears; it is a first occurrence exactly when its
-    first and last batch times are both the current batch's.
+    Copies are combined map-side before the shuffle, so a large group of identical
+    lines does not land on one task.  A delivery that is measured to be small is
+    broadcast to the lines seen before, which are then read but not shuffled.
     """
-    seen = sales.withColumn("__seen", F.current_timestamp())
-    return seen.groupBy(*CRM_SALES_DETAILS.fieldNames()).agg(
-        F.min("__seen").alias("__first"), F.max("__seen").alias("__last")
-    )
+    columns = CRM_SALES_DETAILS.fieldNames()
+    lines = sales.select(*columns).distinct()
+    if seen is None:
+        return lines
+    if fits_broadcast(lines, DEFAULT_BROADCAST_BYTES):
+        same = reduce(and_, [F.col(f"seen.{c}").eqNullSafe(F.col(f"line.{c}")) for c in columns])
+        seen = seen.alias("seen").join(F.broadcast(lines.alias("line")), same, "left_semi")
+    return lines.subtract(seen.select(*columns))
 
 
 def start_dedup_lines(spark: SparkSession, sales: DataFrame, warehouse: Warehouse, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Append first occurrences of sales lines to the ``dedup_lines`` table,
-    one committed partition per micro-batch (a replayed batch replaces its own)."""
-    def write(updated: DataFrame, batch_id: int) -> None:
-        first = updated.where(F.col("__first") == F.col("__last")).drop("__first", "__last")
+    """Append first occurrences of sales lines to the ``dedup_lines`` table, one
+    committed partition per micro-batch.
+
+    The table itself remembers every line across restarts; no second copy of them is
+    kept as the stream's state.  A replayed batch is compared with the other
+    batches only and replaces its own partition.
+    """
+    def write(lines: DataFrame, batch_id: int) -> None:
+        others = [p["part"] for p in warehouse.current_parts("silver", "dedup_lines") if p["rows"] and p["part"] != str(batch_id)]
+        seen = warehouse.partitioned_table("silver", "dedup_lines", "batch_id", CRM_SALES_DETAILS, others) if others else None
         run = f"batch-{batch_id}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
-        warehouse.write_partitions(first.withColumn("batch_id", F.lit(str(batch_id))), "silver", "dedup_lines", run, "batch_id")
-    writer = distinct_lines(sales).writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+        first = first_lines(lines, seen).withColumn("batch_id", F.lit(str(batch_id)))
+        warehouse.write_partitions(first, "silver", "dedup_lines", run, "batch_id", [str(batch_id)])
+    return _run(sales.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def dedup_lines_table(warehouse: Warehouse) -> DataFrame:

@@ -70,6 +70,20 @@ def test_dedup_stream_equals_distinct(spark, sf0001, scratch):
     assert _rows(st.dedup_lines_table(wh)) == _rows(raw.distinct())
 
 
+@pytest.mark.parametrize("max_bytes", [st.DEFAULT_BROADCAST_BYTES, 0])
+def test_dedup_stream_remembers_lines_in_its_table(spark, scratch, monkeypatch, max_bytes):
+    monkeypatch.setattr(st, "DEFAULT_BROADCAST_BYTES", max_bytes)
+    line = ("SO1", "P-1", 1, 20240101, None, 20240105, 10, 1, 10)
+    deliveries = [[line, line, ("SO2", *line[1:])], [line, ("SO3", *line[1:]), (None,) * 9], [("SO3", *line[1:]), (None,) * 9]]
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for at, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, CRM_SALES_DETAILS).coalesce(1).write.parquet(f"{scratch}/landing/part-{at}")
+        query = st.start_dedup_lines(spark, st.parquet_stream(spark, f"{scratch}/landing/*", CRM_SALES_DETAILS), wh, f"{scratch}/ck")
+        st.wait(query)
+        assert not query.lastProgress["stateOperators"]
+    assert _rows(st.dedup_lines_table(wh)) == sorted({r for rows in deliveries for r in rows}, key=str)
+
+
 def test_latest_customers_any_arrival_order(spark, sf0001, scratch):
     raw = Bronze(spark, sf0001).customers
     landing = f"{scratch}/landing"
