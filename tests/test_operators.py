@@ -77,6 +77,13 @@ def test_orphans_ignore_null_parents(spark):
     assert sorted(r["k"] for r in orphan_rows(child, F.col("k"), parent, F.col("p")).collect()) == ["y", "y"]
 
 
+def test_orphans_of_a_common_key_stay_where_they_are(spark):
+    child = spark.range(1000).select(F.when(F.col("id") % 10 > 0, F.lit(7)).otherwise(F.col("id")).alias("k"), "id")
+    found = orphan_rows(child, F.col("k"), spark.createDataFrame([(0,), (10,)], "p long"), F.col("p"))
+    assert found.count() == 998
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_groups_take_the_distributed_path(spark, odd_dir):
     """Forcing every group onto the numbered path gives the window's answer."""
     from starhouse.operators.ordered import position_in_group, with_neighbours
