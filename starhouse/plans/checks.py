@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from starhouse.functions.cleanse import first_known, fold_key, is_padded
 from starhouse.functions.dates import as_of_date, is_bad_int_date
 from starhouse.operators.history import derive_end_date
-from starhouse.operators.joins import left_join_spreading_right, matched_flag, orphan_rows, unused_members
+from starhouse.operators.joins import (
+    DEFAULT_BROADCAST_BYTES,
+    fits_broadcast,
+    left_join_spreading_right,
+    matched_flag,
+    orphan_rows,
+    unused_members,
+)
 from starhouse.operators.quality import (
     count_rows,
     count_violations,
@@ -41,6 +48,7 @@ from starhouse.plans.silver import (
     silver_from,
 )
 from starhouse.schemas import BRONZE_TABLES
+from starhouse.session import checkpointed
 from starhouse.sources.tables import Bronze
 from starhouse.sources.warehouse import Warehouse, default_root, new_run_id
 
@@ -198,8 +206,16 @@ def gender_conflicts(silver_customers: DataFrame, silver_demographics: DataFrame
 
 def repeated_sales_lines(crm_sales_details: DataFrame) -> DataFrame:
     """Raw order lines that occur more than once, all nine values equal (nulls
-    equal), with their number of copies.  Copies are combined map-side."""
-    return duplicate_keys(crm_sales_details, crm_sales_details.columns, name="copies")
+    equal), with their number of copies.
+
+    Most lines occur once, so only a hash of each is counted at first; whole lines are
+    compared where a hash occurs twice.  Copies are combined map-side."""
+    columns = crm_sales_details.columns
+    hashed = crm_sales_details.withColumn("__hash", F.xxhash64(*columns))
+    twice = checkpointed(duplicate_keys(hashed, ["__hash"]).select("__hash"))
+    small = fits_broadcast(twice, DEFAULT_BROADCAST_BYTES)
+    suspects = hashed.join(F.broadcast(twice) if small else twice, "__hash", "left_semi")
+    return duplicate_keys(suspects.select(*columns), columns, name="copies")
 
 
 # ----- previews and profiles ----------------------------------------------

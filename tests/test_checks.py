@@ -64,3 +64,15 @@ def test_column_profile_exact_columns_and_estimates(spark, sf001):
         r = prof[(table, col)]
         assert (r["rows"], r["nulls"], r["blanks"], r["padded"]) == (n, nulls, blanks, padded)
         assert abs(r["distinct_values"] - distinct) <= 0.05 * distinct
+
+
+def test_repeated_lines_groups_only_suspects(spark, monkeypatch):
+    grouped, group = [], checks.duplicate_keys
+    monkeypatch.setattr(checks, "duplicate_keys", lambda df, keys, **k: grouped.append((len(keys), df.count())) or group(df, keys, **k))
+    rows = [(f"SO{n}", n) for n in range(50)] + [("SO1", 1), (None, 3), (None, 3), (None, None)]
+    lines = spark.createDataFrame(rows, "sls_ord_num string, sls_cust_id long")
+    repeated = {("SO1", 1, 2), (None, 3, 2)}
+    assert {tuple(r) for r in checks.repeated_sales_lines(lines).collect()} == repeated
+    assert grouped[-1] == (2, 4)
+    monkeypatch.setattr(checks.F, "xxhash64", lambda *columns: F.lit(1).cast("long"))  # different lines may share a hash
+    assert {tuple(r) for r in checks.repeated_sales_lines(lines).collect()} == repeated
