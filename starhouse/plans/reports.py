@@ -502,7 +502,9 @@ def build_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_yoy_growth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return yoy_growth_by_category(sales_summary(_gold(spark, source_dir).sales_with(["category"])))
+    amounts = _gold(spark, source_dir).amounts_by_product(["category"], order_year=F.year("sls_order_dt"))
+    # A row per category and year, read as the current and as the prior year.
+    return yoy_growth_by_category(checkpointed(amounts.groupBy("category", "order_year").agg(F.sum("sales_amount").alias("sales_amount"))))
 
 
 def build_product_line_mix(spark: SparkSession, source_dir: str) -> DataFrame:

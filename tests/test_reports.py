@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.plans import reports
+from starhouse.plans.gold import gold_from
 from starhouse.schemas import CRM_PRD_INFO
 from tests.compare import assert_matches_reference
 
@@ -73,3 +74,12 @@ def test_product_cost_changes_follow_the_time_of_day(spark):
     rows = [(2, "AB-CD-X1", "x", 10, "M", dt.datetime(2024, 1, 1, 8), None), (1, "AB-CE-x1 ", "x", 15, "M", dt.datetime(2024, 1, 1, 9), None)]
     changes = reports.product_cost_changes(spark.createDataFrame(rows, CRM_PRD_INFO)).collect()
     assert [(r["prd_id"], r["previous_cost"], r["cost"], r["change"], r["category_changed"]) for r in changes] == [(1, 10, 15, 5, True)]
+
+
+def test_amounts_by_product_equal_those_of_single_lines(spark, odd_dir):
+    gold, keys = gold_from(spark, odd_dir), ["category", "product_number", "order_year"]
+    lines = gold.sales_with(["category"]).withColumn("order_year", F.year("order_date"))
+    amounts = gold.amounts_by_product(["category"], order_year=F.year("sls_order_dt"))
+    want, got = ({tuple(r) for r in df.groupBy(*keys).agg(F.sum("sales_amount")).collect()} for df in (lines, amounts))
+    assert got == want
+    assert amounts.count() < lines.count()
