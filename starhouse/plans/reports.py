@@ -494,7 +494,7 @@ def build_margin_by_category_month(spark: SparkSession, source_dir: str) -> Data
 
 
 def build_top_products_by_category(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return top_products_by_category(_gold(spark, source_dir).sales_with(["category"], keys=True), k)
+    return top_products_by_category(_gold(spark, source_dir).amounts_by_product(["category"], keys=True), k)
 
 
 def build_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
