@@ -5,10 +5,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from starhouse.operators import surrogate
 from starhouse.plans import checks, gold, history, reports, silver
+from starhouse.session import checkpointed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -79,3 +83,18 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     text = plan_text(reports.build_order_totals(spark, sf0001))
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read and all("sls_prd_key" not in line for line in read)
+
+
+def test_row_keys_take_one_shuffle(spark, sf0001, monkeypatch):
+    """Numbering sorts the rows over all partitions; nothing else needs to move them."""
+    sorted_plans = []
+    monkeypatch.setattr(surrogate, "checkpointed", lambda df: sorted_plans.append(plan_text(df)) or checkpointed(df))
+    history.build_surrogate_key_assignment(spark, sf0001)
+    assert [len(re.findall(r"^\(\d+\) Exchange", text, re.M)) for text in sorted_plans] == [1]
+
+
+def test_copies_are_numbered_by_several_tasks(spark):
+    copies = spark.range(0, 4000, numPartitions=4).select(F.lit("same").alias("v"))
+    keys = surrogate.assign_row_keys(copies, [F.col("v").asc()], "k", partitions=4)
+    assert [r["k"] for r in keys.orderBy("k").collect()] == list(range(1, 4001))
+    assert keys.select(F.spark_partition_id()).distinct().count() > 1
