@@ -322,18 +322,25 @@ def table_changes(warehouse: Warehouse, earlier: str, later: str, layer: str = "
     """Rows that run ``later`` stored in more or fewer copies than run ``earlier``, per table of a layer.
 
     Copies are counted with a sign before the shuffle, so both loads are read once
-    and equal rows cancel out.  A table that a run did not load counts as empty.
+    and equal rows cancel out.  Rows become text after that, as text takes far more
+    space; only loads with different columns are compared as text.  A table that a
+    run did not load counts as empty.
     """
-    signed = []
+    changed = []
     for table in BRONZE_TABLES:
-        for run, sign in ((earlier, -1), (later, 1)):
-            if version := warehouse.committed(layer, table, run):
-                rows = warehouse.spark.read.parquet(version["path"])
-                signed.append(rows.select(F.lit(table).alias("table_name"), row_values(rows).alias("row_values"), F.lit(sign).cast("long").alias("n")))
-    if not signed:
+        versions = [(version["path"], sign) for run, sign in ((earlier, -1), (later, 1)) if (version := warehouse.committed(layer, table, run))]
+        loads = [warehouse.spark.read.parquet(path).drop("dwh_create_date") for path, _ in versions]
+        if not loads:
+            continue
+        if any(rows.dtypes != loads[0].dtypes for rows in loads):
+            loads = [rows.select(row_values(rows).alias("row_values")) for rows in loads]
+        signed = reduce(DataFrame.union, [rows.withColumn("__n", F.lit(sign).cast("long")) for rows, (_, sign) in zip(loads, versions)])
+        counted = signed.groupBy(*loads[0].columns).agg(F.sum("__n").alias("n")).where("n != 0")
+        values = F.col("row_values") if loads[0].columns == ["row_values"] else row_values(loads[0])
+        changed.append(counted.select(F.lit(table).alias("table_name"), values.alias("row_values"), "n"))
+    if not changed:
         raise LookupError(f"neither {earlier} nor {later} loaded a table of layer {layer}")
-    counted = reduce(DataFrame.unionByName, signed).groupBy("table_name", "row_values").agg(F.sum("n").alias("n")).where("n != 0")
-    return counted.select("table_name", "row_values", F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"))
+    return reduce(DataFrame.unionByName, changed).select("table_name", "row_values", F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"))
 
 
 def summarize_runs(audit: DataFrame) -> DataFrame:

@@ -155,3 +155,5 @@ def test_changes_turn_one_load_into_the_other(spark, sf0001, scratch):
                 state[tuple(r["row_values"])] += r["copies"] if r["change"] == "added" else -r["copies"]
         assert all(n >= 0 for n in state.values()) and +state == stored("b", table)
     assert jobs.table_changes(wh, "b", "b").count() == 0
+    plan = jobs.table_changes(wh, "a", "b")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and "hashpartitioning(row_values" not in plan and "hashpartitioning(table_name" not in plan
