@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.cleanse import fold_key
 from starhouse.operators.history import latest_per_key, ranked_versions, validity_ranges
-from starhouse.operators.joins import left_lookup
+from starhouse.operators.joins import Lookup, left_lookup, left_lookups
 from starhouse.operators.surrogate import assign_row_keys
 from starhouse.plans.gold import gold_from
 from starhouse.plans.silver import (
@@ -79,10 +79,10 @@ def sales_at_versions(silver_sales: DataFrame, customer_versions: DataFrame, pro
     day = F.col("sls_order_dt")
     in_force = lambda kind: (day >= F.col(f"{kind}_valid_from")) & (F.col(f"{kind}_valid_to").isNull() | (day <= F.col(f"{kind}_valid_to")))
     versions = lambda df, key, kind: df.select(key.alias(f"__{kind}"), *[F.col(c).alias(f"{kind}_{c}") for c in ("valid_from", "valid_to")])
-    with_customer = left_lookup(silver_sales, versions(customer_versions, F.col("cst_id"), "customer"), F.col("sls_cust_id"),
-                                F.col("__customer"), extra=in_force("customer"))
-    both = left_lookup(with_customer, versions(product_versions, fold_key("product_number"), "product"), fold_key("sls_prd_key"),
-                       F.col("__product"), extra=in_force("product"))
+    both = left_lookups(silver_sales, [
+        Lookup(versions(customer_versions, F.col("cst_id"), "customer"), F.col("sls_cust_id"), F.col("__customer"), in_force("customer")),
+        Lookup(versions(product_versions, fold_key("product_number"), "product"), fold_key("sls_prd_key"), F.col("__product"), in_force("product")),
+    ])
     return both.select(
         F.col("sls_ord_num").alias("order_number"), day.alias("order_date"), F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"), F.col("sls_cust_id").alias("customer_id"), "customer_valid_from",

@@ -145,3 +145,19 @@ def test_lookup_broadcasts_only_hot_rows_when_they_fit(spark):
     got = sorted((r["k"], r["v"]) for r in out.collect())
     want = sorted([("a", 1), ("a", 2)] * 30 + [(f"k{i}", i) for i in range(10)])
     assert got == want
+
+
+def test_only_rows_with_rare_keys_are_shuffled(spark):
+    """As many frequent keys as fit the bound stay where they are, whatever their share; results equal plain joins."""
+    from starhouse.operators.joins import Lookup, left_lookups
+
+    customer = F.when(F.col("id") % 10 == 0, F.lit(None)).when(F.col("id") % 4 > 0, F.col("id") % 3).otherwise(F.col("id"))
+    fact = spark.range(0, 3000, numPartitions=3).select("id", customer.alias("c"), (F.col("id") % 50).alias("p"))
+    customers = spark.range(1, 3000).select(F.col("id").alias("dc"), (F.col("id") * 2).alias("x"))
+    products = spark.range(40).union(spark.range(5)).select(F.col("id").alias("dp"), (F.col("id") * 3).alias("y"))
+    lookups = [Lookup(customers, F.col("c"), F.col("dc")), Lookup(products, F.col("p"), F.col("dp"))]
+    out = left_lookups(fact, lookups, max_broadcast_bytes=1000, hot_share=1.0)
+    plain = fact.join(customers, F.col("c") == F.col("dc"), "left").join(products, F.col("p") == F.col("dp"), "left")
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, plain.select(out.columns).collect()), key=str)
+    by_customer = left_lookups(fact, lookups[:1], max_broadcast_bytes=1000, hot_share=1.0)
+    assert by_customer.where("c = 2").select(F.spark_partition_id()).distinct().count() == 3
